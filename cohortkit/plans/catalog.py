@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import cohort, columns, dashboard, evaluation, ingest, requests
+from cohortkit.plans import cohort, columns, dashboard, evaluation, features, ingest, requests
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,5 +76,13 @@ def jobs() -> dict[str, Job]:
         "apply_form_defaults": requests.apply_form_defaults,
         "request_rejects_by_field": requests.request_rejects_by_field,
         "requests_by_client_day": requests.requests_by_client_day,
+        "stratified_split": features.stratified_split,
+        "stratified_folds": features.stratified_folds,
+        "impute_median": features.impute_median,
+        "standardize_numeric": features.standardize_numeric,
+        "impute_mode": features.impute_mode,
+        "one_hot_encode": features.one_hot_encode,
+        "encode_features": features.encode_features,
+        "approx_feature_medians": features.approx_feature_medians,
     }
     return out
