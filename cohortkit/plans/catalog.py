@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import cohort, columns, dashboard, evaluation, features, ingest, requests
+from cohortkit.plans import cohort, columns, dashboard, evaluation, features, ingest, requests, scoring, training
+from cohortkit.streaming import requests as request_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -84,5 +85,21 @@ def jobs() -> dict[str, Job]:
         "one_hot_encode": features.one_hot_encode,
         "encode_features": features.encode_features,
         "approx_feature_medians": features.approx_feature_medians,
+        "smote_oversample": training.smote_oversample,
+        "smote_bucketed_approx": training.smote_bucketed_approx,
+        "fit_logistic": training.fit_logistic,
+        "fit_random_forest": training.fit_random_forest,
+        "fit_gradient_boosting": training.fit_gradient_boosting,
+        "fit_regularized_boosting": training.fit_regularized_boosting,
+        "resampled_fit": training.resampled_fit,
+        "random_search": training.random_search,
+        "train_and_evaluate": training.train_and_evaluate,
+        "feature_importances": training.feature_importances,
+        "score_cohort": training.score_cohort,
+        "scored_risk_mix_by_cancer_type": training.scored_risk_mix_by_cancer_type,
+        "save_and_load_model": training.save_and_load_model,
+        "score_requests": scoring.score_requests,
+        "score_request_stream": request_streams.score_request_stream,
+        "request_rejects_hourly_stream": request_streams.request_rejects_hourly_stream,
     }
     return out
