@@ -173,35 +173,35 @@ def severity_bands(rates: DataFrame, chart: str, segment_col: str, cuts: tuple[f
     )
 
 
-def risk_factor_prevalence(df: DataFrame) -> DataFrame:
-    """Per cancer type and risk-factor rule: firing rows, share and relapse rate.
+def risk_factor_prevalence(df: DataFrame, by: str = "Cancer_Type", out: str = "cancer_type") -> DataFrame:
+    """Per group (cancer type by default) and risk-factor rule: firing rows, share and relapse rate.
 
     One aggregation computes all rules at once; the result is unpivoted into
     rows afterwards, so the input is scanned and shuffled once.
     """
-    hits = with_label(df).where(F.col("Cancer_Type").isNotNull()).select(
-        "Cancer_Type", "label", risk_factor_hits().alias("hits"))
+    hits = with_label(df).where(F.col(by).isNotNull()).select(
+        F.col(by).alias("_group"), "label", risk_factor_hits().alias("hits"))
     aggs = [F.count(F.lit(1)).alias("n")]
     for name in RISK_FACTOR_NAMES:
         fired = F.array_contains("hits", name)
         aggs.append(F.count_if(fired).alias(f"{name}__rows"))
         aggs.append(F.avg(F.when(fired, F.col("label"))).alias(f"{name}__rate"))
-    per_type = hits.groupBy("Cancer_Type").agg(*aggs)
+    per_type = hits.groupBy("_group").agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(i).alias("pos"), F.lit(name).alias("factor"),
                  F.col(f"{name}__rows").alias("rows"), F.col(f"{name}__rate").alias("avg_label"))
         for i, name in enumerate(RISK_FACTOR_NAMES)
     ]))
     return (
-        per_type.select("Cancer_Type", "n", rows.alias("f")).select("Cancer_Type", "n", "f.*")
+        per_type.select("_group", "n", rows.alias("f")).select("_group", "n", "f.*")
         .where(F.col("rows") > 0)
         .select(
-            F.col("Cancer_Type").alias("cancer_type"), "factor", F.col("rows").cast("bigint").alias("rows"),
+            F.col("_group").alias(out), "factor", F.col("rows").cast("bigint").alias("rows"),
             round_half_even(F.col("rows") / F.col("n") * F.lit(100.0), 1).alias("share"),
             round_half_even(F.col("avg_label") * F.lit(100.0), 1).alias("relapse_rate"),
             "pos",
         )
-        .orderBy("cancer_type", "pos").drop("pos")
+        .orderBy(out, "pos").drop("pos")
     )
 
 

@@ -57,6 +57,7 @@ def jobs() -> dict[str, Job]:
         "rate_severity_bands": dashboard.rate_severity_bands,
         "risk_factors": dashboard.risk_factors,
         "risk_factor_prevalence": dashboard.risk_factor_prevalence,
+        "risk_factor_prevalence_by_source": dashboard.risk_factor_prevalence_by_source,
         "dashboard_report": dashboard.dashboard_report,
         "confusion_matrix": evaluation.confusion_matrix,
         "binary_metrics": evaluation.binary_metrics,

@@ -8,11 +8,6 @@ from cohortkit import presets
 from cohortkit.operators import reports as R
 from cohortkit.session import read_table
 
-COHORT_REPORT_COLUMNS = ["Age", "Cancer_Type", "Tumor_Stage", "Smoking_Alcohol_History", *presets.THERAPIES,
-                         "Tumor_Size_cm", "Lymph_Nodes_Involved", "Metastasis", "Previous_Reoccurrence",
-                         "Tumor_Grade", "BMI", presets.LABEL, presets.SOURCE_TAG]
-
-
 def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patient_cohort")
 
@@ -79,6 +74,11 @@ def risk_factor_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.risk_factor_prevalence(cohort(spark, data_dir))
 
 
+def risk_factor_prevalence_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each risk-factor rule fires per source tag, real and generated cohorts side by side."""
+    return R.risk_factor_prevalence(cohort(spark, data_dir), presets.SOURCE_TAG, "data_source")
+
+
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard bundle as one table of (section, position, payload as JSON).
 

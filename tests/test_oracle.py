@@ -12,7 +12,7 @@ from tests.oracle import assert_same, duck
 ORDERED = {
     "value_counts", "relapse_rate_by_cancer_type", "relapse_rate_by_source", "age_group_crosstab",
     "relapse_rate_by_stage", "treatment_impact", "relapse_rate_by_smoking", "rate_severity_bands",
-    "model_comparison", "top_features", "model_recall_trend", "risk_factor_prevalence",
+    "model_comparison", "top_features", "model_recall_trend", "risk_factor_prevalence", "risk_factor_prevalence_by_source",
     "request_rejects_by_field", "requests_by_client_day",
 }
 
