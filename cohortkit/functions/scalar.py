@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Surrounding white space in the Unicode sense (spaces, tabs, no-break spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space in the Unicode sense: ASCII space and controls \t \n \v \f \r, the separators
+# U+001C..U+001F, U+0085, no-break space U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029,
+# U+202F, U+205F and the ideographic space U+3000.
+WHITE_SPACE = (" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_(c: ColumnOrName) -> Column:
@@ -23,8 +26,8 @@ def col_(c: ColumnOrName) -> Column:
 
 
 def strip(c: ColumnOrName) -> Column:
-    """Remove surrounding white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Remove surrounding white space, tabs included (plain ``trim`` only removes spaces)."""
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def nan_to_null(c: ColumnOrName) -> Column:

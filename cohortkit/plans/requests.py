@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit import presets
 from cohortkit.operators.validate import apply_defaults, coerce_numeric, surgery_warning, validate
-from cohortkit.session import output_path, read_table, table_path
+from cohortkit.session import output_path, read_table, spread, table_path
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -17,15 +17,20 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "risk_requests")
 
 
+def requests_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table spread over all cores, for row-local CPU-heavy checks."""
+    return spread(read_table(spark, data_dir, "risk_requests"))
+
+
 def coerce_request_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven numeric fields as int and double; junk, blanks and NaN become NULL."""
-    df = coerce_numeric(requests(spark, data_dir))
+    df = coerce_numeric(requests_spread(spark, data_dir))
     return df.select("request_id", "received_at", "Age", "BMI", "Tumor_Stage", "Tumor_Grade", "Tumor_Size_cm",
                      "Time_Since_Treatment_Months", "Follow_Up_Visits")
 
 
 def validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate(requests(spark, data_dir)).select(
+    return validate(requests_spread(spark, data_dir)).select(
         "request_id", "received_at", *presets.FEATURES, "valid", "reasons")
 
 

@@ -71,3 +71,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         spark.sparkContext.setCheckpointDir(conf or os.path.join(workspace(spark), "checkpoints"))
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    CPU-heavy row-local work (validation, scoring) on an input of a few large
+    row groups would otherwise run on a few cores.  A large input already has
+    enough splits, and then this returns ``df`` unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
