@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from cohortkit import presets
 from cohortkit.functions import (
     Draws,
+    band_bounds,
     clip,
     finish,
     nan_to_null,
-    range_lower_flag,
     range_midpoint_int,
     range_midpoint_scaled,
     recode,
@@ -60,6 +60,12 @@ def _yes_if(cond: Column) -> Column:
     return F.when(cond, F.lit("Yes")).otherwise(F.lit("No"))
 
 
+def nodes_from_band(c: str) -> Column:
+    """'Yes' when the node band parses as two integers and its lower bound is above 0."""
+    parsed, lo, _ = band_bounds(c)
+    return F.when(parsed & (lo > 0), F.lit("Yes")).otherwise(F.lit("No"))
+
+
 def harmonise_breast_bands(raw: DataFrame, seed: int = presets.SEED) -> DataFrame:
     """Banded breast-cancer records -> cohort rows (source_id = intake_id)."""
     d = Draws(seed, F.col("intake_id"), prefix=f"{BREAST_TAG}:")
@@ -76,7 +82,7 @@ def harmonise_breast_bands(raw: DataFrame, seed: int = presets.SEED) -> DataFram
         "Tumor_Stage": d.categorical("Tumor_Stage", [1, 2, 3, 4], [0.35, 0.45, 0.15, 0.05]),
         "Tumor_Grade": grade,
         "Tumor_Size_cm": range_midpoint_scaled("tumor_size", 10, 2.5),
-        "Lymph_Nodes_Involved": range_lower_flag("inv_nodes"),
+        "Lymph_Nodes_Involved": nodes_from_band("inv_nodes"),
         "Metastasis": F.lit("No"),
         "Tumor_Type": F.lit("Malignant"),
         "Hormone_Receptor": d.categorical("Hormone_Receptor", ["Positive", "Negative"], [0.7, 0.3]),

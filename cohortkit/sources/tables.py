@@ -88,10 +88,10 @@ def land_once(df: DataFrame, path: str, count_by: str | None = None) -> DataFram
     return landed
 
 
+# NULL is written as the conventional marker \N; the empty string is written as "".
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -102,9 +102,10 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered delimited text without an index column, overwriting earlier output.
 
-    NULL is written as an empty field and the empty string as ``""``, so the
-    two stay distinct; quotes are doubled, and every value (the text 'None'
-    included) is read back as written.
+    NULL is written as ``\\N`` and the empty string as ``""``, so the two stay
+    distinct (a text value equal to ``\\N`` itself would read back as NULL);
+    quotes are doubled, and every other value, the text 'None' included, is
+    read back as written.
     """
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
