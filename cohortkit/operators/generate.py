@@ -84,3 +84,58 @@ def generate_presets(
             spark, rows_per_type, cancer_type, base, ["None", surgery], sex=sex, seed=seed
         )
     return out
+
+
+# Raw thyroid source generator: (column, values, weights) in the source's column order.
+THYROID_COLUMNS = [
+    ("gender", ["F", "M"], [0.78, 0.22]),
+    ("smoking", ["Yes", "No"], [0.15, 0.85]),
+    ("hx_smoking", ["Yes", "No"], [0.20, 0.80]),
+    ("hx_radiothreapy", ["Yes", "No"], [0.10, 0.90]),
+    ("thyroid_function", ["Euthyroid", "Clinical Hyperthyroidism", "Clinical Hypothyroidism",
+                          "Subclinical Hyperthyroidism", "Subclinical Hypothyroidism"], [0.70, 0.05, 0.10, 0.05, 0.10]),
+    ("physical_examination", ["Single nodular goiter-left", "Single nodular goiter-right", "Multinodular goiter",
+                              "Normal", "Diffuse goiter"], [0.30, 0.25, 0.25, 0.10, 0.10]),
+    ("adenopathy", ["No", "Right", "Left", "Bilateral", "Extensive"], [0.60, 0.15, 0.10, 0.10, 0.05]),
+    ("pathology", ["Micropapillary", "Papillary", "Follicular", "Hurthle cell"], [0.35, 0.40, 0.15, 0.10]),
+    ("focality", ["Uni-Focal", "Multi-Focal"], [0.55, 0.45]),
+    ("risk", ["Low", "Intermediate", "High"], [0.45, 0.35, 0.20]),
+    ("t_category", ["T1a", "T1b", "T2", "T3a", "T3b", "T4a", "T4b"], [0.20, 0.20, 0.25, 0.15, 0.10, 0.05, 0.05]),
+    ("n_category", ["N0", "N1a", "N1b"], [0.60, 0.25, 0.15]),
+    ("m_category", ["M0", "M1"], [0.95, 0.05]),
+    ("stage", ["I", "II", "III", "IVA", "IVB"], [0.45, 0.25, 0.15, 0.10, 0.05]),
+    ("response", ["Excellent", "Indeterminate", "Structural Incomplete", "Biochemical Incomplete"],
+     [0.50, 0.20, 0.15, 0.15]),
+]
+
+
+def generate_thyroid_source(spark: SparkSession, n: int, seed: int = presets.SEED,
+                            num_partitions: int | None = None) -> DataFrame:
+    """``n`` raw thyroid records with the source's columns and its additive recurrence rule.
+
+    Recurrence probability: .05 + .30 (risk High) + .10 (risk Intermediate)
+    + .25 (M1) + .30 (Structural Incomplete) + .20 (Biochemical Incomplete)
+    + .10 (node category other than N0), clipped to [0, .95].
+    """
+    from cohortkit.functions import clip
+
+    ids = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(n)
+    d = Draws(seed, F.col("id"), prefix="thyroid_source:")
+    cols = [F.col("id").alias("intake_id"),
+            finish(d.normal("patient_age", 45, 15), truncate=True).alias("_age")]
+    cols += [d.categorical(name, values, weights).alias(name) for name, values, weights in THYROID_COLUMNS]
+    cols.append(d.u("recurred").alias("_u"))
+    df = ids.select(*cols)
+
+    def flag(cond, w):
+        return F.when(cond, F.lit(w)).otherwise(F.lit(0.0))
+
+    p = clip(F.lit(0.05) + flag(F.col("risk") == "High", 0.30) + flag(F.col("risk") == "Intermediate", 0.10)
+             + flag(F.col("m_category") == "M1", 0.25) + flag(F.col("response") == "Structural Incomplete", 0.30)
+             + flag(F.col("response") == "Biochemical Incomplete", 0.20) + flag(F.col("n_category") != "N0", 0.10),
+             0.0, 0.95)
+    return df.select(
+        "intake_id", clip(F.col("_age"), 18, 85).cast("bigint").alias("patient_age"),
+        *[name for name, _, _ in THYROID_COLUMNS],
+        F.when(F.col("_u") < p, "Yes").otherwise("No").alias("recurred"),
+    )
