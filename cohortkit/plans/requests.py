@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit import presets
 from cohortkit.operators.validate import apply_defaults, coerce_numeric, surgery_warning, validate
-from cohortkit.session import output_path, read_table, spread, table_path
+from cohortkit.session import cut_lineage, output_path, read_table, spread, table_path
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -37,9 +37,10 @@ def validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with typed fields, ``valid`` and the (field, reason) list.
 
-    Rejected rows are also written, with their reasons, to a quarantine folder.
+    Rejected rows are also written, with their reasons, to a quarantine folder;
+    the validated rows are checkpointed once and shared by both outputs.
     """
-    checked = validated(spark, data_dir)
+    checked = cut_lineage(validated(spark, data_dir))
     path = output_path(spark, "quarantine", "risk_requests", table_path(data_dir, "risk_requests"))
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(path)
     return checked
@@ -59,8 +60,10 @@ def apply_form_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rejects_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows and distinct requests per (field, reason), most frequent first."""
-    rejects = validated(spark, data_dir).where(~F.col("valid"))
-    pairs = rejects.select("request_id", F.explode("reasons").alias("r")).select("request_id", "r.field", "r.reason")
+    # Exploding the reasons keeps only rejected rows (an empty list gives none) without a filter on
+    # validity, which the optimizer would rewrite into a copy of every field's parsing expression.
+    pairs = validated(spark, data_dir).select("request_id", F.explode("reasons").alias("r")).select(
+        "request_id", "r.field", "r.reason")
     order = F.array_position(F.array(*[F.lit(f) for f in presets.FEATURES]), F.col("field"))
     return (
         pairs.groupBy("field", "reason")

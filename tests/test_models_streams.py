@@ -65,6 +65,9 @@ def test_score_stream_equals_batch_and_restarts(spark, small_dir):
     assert _multiset(stream, cols) == _multiset(batch, cols)
     again = streams.score_request_stream(spark, small_dir)
     assert _multiset(again, cols) == _multiset(batch, cols)
+    rejects = validate(read_table(spark, small_dir, "risk_requests")).where(~F.col("valid"))
+    reject_cols = ["request_id", "received_at", "reasons"]
+    assert _multiset(streams.rejected_requests(spark, small_dir), reject_cols) == _multiset(rejects, reject_cols)
 
 
 def test_hourly_stream_equals_batch(spark, small_dir):
