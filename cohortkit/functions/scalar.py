@@ -30,6 +30,16 @@ def strip(c: ColumnOrName) -> Column:
     return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value`` evaluated once.
+
+    Written as a one-element ``transform``: the optimizer may copy the whole
+    expression when it pushes a filter through projections, but never copies
+    ``value`` into each place ``body`` uses it.
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     """Turn a floating NaN into NULL; Spark orders NaN above every number."""
     c = col_(c)

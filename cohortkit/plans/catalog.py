@@ -72,12 +72,14 @@ def jobs() -> dict[str, Job]:
         "top_features": evaluation.top_features,
         "model_info": evaluation.model_info,
         "model_recall_trend": evaluation.model_recall_trend,
+        "fold_score_calibration": evaluation.fold_score_calibration,
         "coerce_request_numbers": requests.coerce_request_numbers,
         "validate_requests": requests.validate_requests,
         "check_surgery_for_type": requests.check_surgery_for_type,
         "apply_form_defaults": requests.apply_form_defaults,
         "request_rejects_by_field": requests.request_rejects_by_field,
         "requests_by_client_day": requests.requests_by_client_day,
+        "request_latency_by_channel": requests.request_latency_by_channel,
         "stratified_split": features.stratified_split,
         "stratified_folds": features.stratified_folds,
         "impute_median": features.impute_median,

@@ -162,3 +162,22 @@ def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_recall_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's recall across runs with the change from its previous run."""
     return R.recall_trend(read_table(spark, data_dir, "model_evaluations"))
+
+
+def fold_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of logged holdout scores: per run, model and score decile, mean score vs observed rate.
+
+    Decile d holds scores in [d/10, (d+1)/10), with 1.0 in decile 9.  A
+    well-calibrated model has mean_score close to observed_rate in every
+    decile; rows is the number of holdout rows there.
+    """
+    hold = holdout_rows(spark, data_dir)
+    decile = F.least(F.floor(F.col("score") * F.lit(10)), F.lit(9)).cast("int")
+    return (
+        hold.where(F.col("score").isNotNull()).withColumn("decile", decile)
+        .groupBy("run_id", "model", "decile")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
+             F.avg(F.col("actual").cast("double")).alias("observed_rate"))
+        .select("run_id", "model", "decile", "rows", "mean_score", "observed_rate")
+        .orderBy("run_id", "model", "decile")
+    )

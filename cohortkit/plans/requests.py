@@ -96,3 +96,24 @@ def requests_by_client_day(spark: SparkSession, data_dir: str) -> DataFrame:
                 (F.col("rows") - F.col("distinct_requests")).alias("retries"), "late_rows")
         .orderBy("day", F.desc("rows"), "client_id")
     )
+
+
+def request_latency_by_channel(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Delay from submission to arrival per channel and UTC day of arrival.
+
+    median_seconds and p95_seconds come from mergeable percentile sketches
+    (rank error at most rows / ``accuracy``), so a busy channel-day is never
+    held in one task; rows and late_rows (more than one hour) are exact.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(1_000_000.0)
+    df = requests(spark, data_dir).select("channel", utc_day(F.col("received_at")).alias("day"),
+                                          delay.alias("delay"))
+    return (
+        df.groupBy("channel", "day")
+        .agg(F.count(F.lit(1)).alias("rows"),
+             F.percentile_approx("delay", [0.5, 0.95], accuracy).alias("q"),
+             F.count_if(F.col("delay") > F.lit(3600.0)).alias("late_rows"))
+        .select("channel", "day", "rows", F.col("q")[0].alias("median_seconds"),
+                F.col("q")[1].alias("p95_seconds"), "late_rows")
+        .orderBy("day", "channel")
+    )

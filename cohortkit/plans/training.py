@@ -45,7 +45,8 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("train_size", T.LongType()),
     T.StructField("test_size", T.LongType()),
 ])
-IMPORTANCE_SCHEMA = "rank int, feature string, importance double"
+IMPORTANCE_SCHEMA = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("feature", T.StringType()),
+                                  T.StructField("importance", T.DoubleType())])
 
 
 def _artifact(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -241,7 +242,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner's 20 most important encoded features, rank 1 to 20."""
     trained_model(spark, data_dir)
     return read_json_report(spark, _artifact(spark, data_dir, "feature_importances"),
-                            T._parse_datatype_string(IMPORTANCE_SCHEMA)).orderBy("rank")
+                            IMPORTANCE_SCHEMA).orderBy("rank")
 
 
 def scored_with(model: PipelineModel, df: DataFrame) -> DataFrame:
