@@ -31,6 +31,8 @@ from cohortkit.sources.tables import path_exists
 # draws from its grid.  The full search of the clinical preset uses 30.
 SEARCH_CANDIDATES = 1
 FOLDS = 5
+# Fits submitted concurrently from driver threads; each holds its own cached input.
+FIT_THREADS = 4
 
 PARAMS_TYPE = T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
                                         T.StructField("value", T.StringType())]))
@@ -157,7 +159,7 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 2, seed: int
     trials = []
     for family in families:
         cands = MD.sample_candidates(presets.SEARCH_SPACES[family], n_iter, seed)
-        results = MD.cross_validate(family, cands, folds, resampled, n_features, FOLDS, seed, threads=8)
+        results = MD.cross_validate(family, cands, folds, resampled, n_features, FOLDS, seed, threads=FIT_THREADS)
         best = next(r for r in results if r["rank"] == 1)
         model = MD.fit(family, best["params"], full, n_features, seed)
         model.write().overwrite().save(_artifact(spark, data_dir, f"search-{family.replace(' ', '_')}"))
@@ -198,7 +200,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, n_iter: int = SEARCH_
     results = []
     for family in families:
         trials = MD.cross_validate(family, candidates(family, n_iter, seed), folds, resampled, len(names),
-                                   FOLDS, seed, threads=8)
+                                   FOLDS, seed, threads=FIT_THREADS)
         best = next(r for r in trials if r["rank"] == 1)
         model = MD.fit(family, best["params"], full, len(names), seed)
         held = _holdout_metrics(MD.score(model, test))
