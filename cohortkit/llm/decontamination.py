@@ -133,3 +133,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark reuse in the whole ``documents`` table."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of ``benchmark``, with all their columns."""
+    found = find_contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
+    return docs.join(store(found, "contaminated-ids"), "doc_id", "left_anti").select(docs.columns)

@@ -60,62 +60,71 @@ def source_targets(sources: DataFrame) -> DataFrame:
     return weighed.withColumn("target", F.least(limit.cast("double"), F.col("weight") * F.lit(float(level)))).drop("weight")
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
-    """Return ``(doc_id, source, size, source_size, target, copies, taken, text_hash)`` per row of ``docs``.
+def _draws(docs: DataFrame) -> DataFrame:
+    """Add each row's words and its draw."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.withColumns({
+        "mix_size": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint"),
+        "mix_draw": F.shiftrightunsigned(F.xxhash64("doc_id", text), 64 - LEVELS * LEVEL_BITS),
+    })
 
-    ``size`` counts the words of a text and ``copies`` says how often the mix takes the document.  The words
-    taken from a source differ from its target by at most half of the document at the threshold (or of the
-    rows that repeat it).  Reruns agree.  A null text has no words; a null source is a source of its own.
-    Other columns of ``docs`` are ignored.
+
+def source_thresholds(rows: DataFrame) -> DataFrame:
+    """How often the mix takes each source whole (``passes``), and the draw (``cut``) below which once more.
+
+    ``rows`` has ``source, mix_size, mix_draw``.  Returns ``mix_source, source_size, target, passes, cut``.
     """
-    text = F.coalesce("text", F.lit(""))
-    text_hash = F.xxhash64(text)
-    rows = store(
-        docs.select(
-            "doc_id", "source", F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("size"),
-            text_hash.alias("text_hash"),
-            F.shiftrightunsigned(F.xxhash64("doc_id", text_hash), 64 - LEVELS * LEVEL_BITS).alias("draw"),
-        ),
-        "draws",
-    )
-    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sources = source_targets(rows.groupBy("source").agg(F.sum("mix_size").alias("source_size")))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    edge = sources.withColumn("passes", passes).withColumn("cut", F.lit(0).cast("bigint"))
-    edge = store(edge.withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")), "edges")
+    rest = F.col("target") - F.col("passes") * F.col("source_size")
+    edge = sources.withColumnRenamed("source", "mix_source").withColumn("passes", passes).withColumn("rest", rest)
+    edge = store(edge.withColumn("cut", F.lit(0).cast("bigint")), "edges")
+    same = F.col("mix_source").eqNullSafe(F.col("source"))
     for level in range(LEVELS):
         shift = (LEVELS - 1 - level) * LEVEL_BITS
-        known = edge.select(F.col("source").alias("name"), "cut")
-        inside = rows.join(
-            known, F.col("source").eqNullSafe(F.col("name")) & (F.shiftright("draw", shift + LEVEL_BITS) == F.col("cut"))
-        )
-        sums = inside.groupBy("name", F.shiftright("draw", shift).alias("bucket")).agg(F.sum("size").alias("words"))
-        through = F.sum("words").over(Window.partitionBy("name").orderBy("bucket"))
-        sums = sums.withColumn("through", through).where("words > 0")
-        found = edge.join(
-            sums,
-            F.col("source").eqNullSafe(F.col("name"))
-            & (F.col("through") > F.col("rest")) & (F.col("through") - F.col("words") <= F.col("rest")),
-            "left",
-        )
+        known = edge.select("mix_source", "cut")
+        inside = rows.join(known, same & (F.shiftright("mix_draw", shift + LEVEL_BITS) == F.col("cut")))
+        sums = inside.groupBy("source", F.shiftright("mix_draw", shift).alias("bucket")).agg(F.sum("mix_size").alias("words"))
+        through = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
+        ends_here = (F.col("through") > F.col("rest")) & (F.col("through") - F.col("words") <= F.col("rest"))
+        found = edge.join(sums.withColumn("through", through).where("words > 0"), same & ends_here, "left")
         rest = F.coalesce(F.col("rest") - F.col("through") + F.col("words"), F.lit(0.0))
         cut = F.coalesce("bucket", F.shiftleft("cut", LEVEL_BITS))
         if level == LEVELS - 1:
             cut = cut + F.when(2 * rest > F.col("words"), 1).otherwise(0)
-        edge = store(
-            found.select("source", "source_size", "target", "passes", cut.alias("cut"), rest.alias("rest")), "edges"
-        )
-    edge = edge.withColumnRenamed("source", "name").drop("rest")
-    copies = (F.col("passes") + F.when(F.col("draw") < F.col("cut"), 1).otherwise(0)).cast("int")
-    return (
-        rows.join(edge, F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("copies", copies)
-        .select(
-            "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-            "source", "copies", "text_hash",
-        )
+        edge = found.select("mix_source", "source_size", "target", "passes", cut.alias("cut"), rest.alias("rest"))
+        edge = store(edge, "edges")
+    return edge.drop("rest")
+
+
+def _with_copies(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    more = F.when(F.col("mix_draw") < F.col("cut"), 1).otherwise(0)
+    rows = rows.join(thresholds, F.col("source").eqNullSafe(F.col("mix_source")))
+    return rows.withColumn("mix_copies", (F.col("passes") + more).cast("int"))
+
+
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """Return ``(doc_id, size, source_size, target, taken, source, copies)`` per row of ``docs (doc_id, text, source)``.
+
+    ``size`` counts the words of a text and ``copies`` says how often the mix takes the document.  The words
+    taken from a source differ from its target by at most half of the document at the threshold (or of the
+    rows that repeat it).  Reruns agree.  A null text has no words; a null source is a source of its own.
+    Other columns of ``docs`` are ignored.
+    """
+    rows = store(_draws(docs.select("doc_id", "text", "source")).drop("text"), "draws")
+    return _with_copies(rows, source_thresholds(rows)).select(
+        "doc_id", F.col("mix_size").alias("size"), "source_size", "target",
+        (F.col("mix_size") * F.col("mix_copies")).alias("taken"), "source", F.col("mix_copies").alias("copies"),
     )
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """The mix itself: each row of ``docs``, with all its columns, as often as the mix takes it."""
+    thresholds = source_thresholds(store(_draws(docs.select("doc_id", "text", "source")).drop("text"), "draws"))
+    rows = _with_copies(_draws(docs), thresholds).where("mix_copies > 0")
+    return rows.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(docs.columns)
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of the whole ``documents`` table, at 150% of its words."""
     return mix_sources(read_table(spark, data_dir, "documents"))

@@ -211,3 +211,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns."""
+    groups = near_duplicates(docs)
+    dropped = store(groups.where("not kept").select("doc_id").distinct(), "near-duplicate-ids")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -8,11 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.llm import decontamination, mixing, near_duplicates, sharding
+from cohortkit.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from cohortkit.llm.storage import store
 from cohortkit.session import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents predicted toxic go."""
+    return toxicity.without_toxic(docs, read_table(spark, data_dir, "labels"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays."""
     return near_duplicates.without_near_duplicates(docs)
@@ -34,6 +39,7 @@ def assign_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_contaminated),
     ("mixing", mix_to_weights),
