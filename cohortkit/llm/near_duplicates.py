@@ -3,11 +3,15 @@
 Each text becomes its set of word shingles.  Texts with equal sets form one node.  MinHash bands propose
 nodes that may be similar; odd sketches (the MinHash samples folded into a parity bitmap, whose XOR
 population count estimates high similarities closely) screen the proposals; the full sets confirm them.
-
-Groups of copies may be very large, so links are gathered in two passes.  The first compares every node
-only with the least node of each band bucket, which joins the bulk of a group with a few links per node.
-The second compares, within each bucket, only nodes that are still in different components.  No link
-between components is lost, and no pass lists all pairs of a group.
+A second bitmap folds the whole set: two sets differ in at least as many shingles as bits, which rules out
+texts that merely share a long passage, however many there are, and never rules out a link.
+
+Groups of copies may be very large, so links are gathered in three passes.  The first compares every node
+only with the least node of each band bucket.  The second compares every node with the one of the closest
+sketch in each bucket that still holds several components; in a group of edited copies that is the text they
+were made from, so the group becomes one component with a few links per node.  The last compares all nodes
+of a bucket that are still in different components.  No link between components is lost, and no pass lists
+all pairs of a group.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ SKETCH_BITS = 1024
 #: Differing sketch bits above which a pair is not confirmed.  At the similarity limit 99 are expected with
 #: a standard deviation of 13, so a true link is lost here about once in 100,000 such pairs.
 SKETCH_LIMIT = 156
+#: Bits of the bitmap of the whole set.
+SET_BITS = 2048
 #: Nodes of a bucket compared in one task; larger buckets are compared in pairs of blocks.
 BLOCK = 4096
 
@@ -50,9 +56,31 @@ def _sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         least[:, i] = np.minimum.reduceat(scaled, starts)
     samples = mix(least + _SEEDS)
     bands = mix(samples.reshape(len(sets), BANDS, ROWS).sum(axis=2, dtype=np.uint64))
-    cells = (samples % np.uint64(SKETCH_BITS)).astype(np.int64) + np.arange(len(sets))[:, None] * SKETCH_BITS
-    parity = np.bincount(cells.ravel(), minlength=len(sets) * SKETCH_BITS) & 1
-    return bands, np.packbits(parity.astype(np.uint8).reshape(len(sets), SKETCH_BITS), axis=1)
+    folded = _parity(samples.ravel(), np.repeat(np.arange(len(sets)), len(_SEEDS)), len(sets), SKETCH_BITS)
+    sizes = np.array([len(s) for s in sets], np.uint64)
+    whole = _parity(mix(flat), np.repeat(np.arange(len(sets)), sizes.astype(int)), len(sets), SET_BITS)
+    return bands, np.hstack([folded.view(np.uint64), whole.view(np.uint64), sizes[:, None]])
+
+
+def _parity(values: np.ndarray, owner: np.ndarray, n: int, bits: int) -> np.ndarray:
+    """Packed bitmaps in which every value of an owner flips one bit."""
+    cells = (values % np.uint64(bits)).astype(np.int64) + owner * bits
+    odd = np.bincount(cells, minlength=n * bits) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(n, bits), axis=1)
+
+
+def _unpack(sketches: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A row per sketch: the folded samples, the folded set and the set's size."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+
+
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits of the folded samples; more than any limit where the sets surely differ too much."""
+    cut = SKETCH_BITS // 64
+    differ = np.bitwise_count(a[..., :-1] ^ b[..., :-1])
+    least = differ[..., cut:].sum(axis=-1, dtype=np.int64)
+    possible = (100 + SIMILARITY) * least <= (100 - SIMILARITY) * (a[..., -1] + b[..., -1]).astype(np.int64)
+    return np.where(possible, differ[..., :cut].sum(axis=-1, dtype=np.int64), SKETCH_BITS + 1)
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
@@ -94,8 +122,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose odd sketches are close."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64) for c in ("a", "b"))
-        apart = np.bitwise_count(a ^ b).reshape(batch.num_rows, -1).sum(axis=1)
+        apart = _distance(_unpack(batch.column("a")), _unpack(batch.column("b")))
         yield batch.select(["src", "dst"]).filter(pa.array(apart <= SKETCH_LIMIT))
 
 
@@ -113,21 +140,42 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _compare_block(key: tuple, rows: pa.Table) -> pa.Table:
-    """Pairs of nodes of one bucket that lie in different components and have close sketches."""
-    node, part = (rows.column(c).to_numpy() for c in ("node", "component"))
-    block = rows.column("block").to_numpy()
-    bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
-    left = np.flatnonzero(block == key[2].as_py())
-    right = np.flatnonzero(block == key[3].as_py())
-    src, dst = [], []
-    for i in left:
-        others = right[(part[right] != part[i]) & (node[right] > node[i] if key[2] == key[3] else True)]
-        near = others[np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1) <= SKETCH_LIMIT]
-        src.append(np.full(len(near), node[i]))
-        dst.append(node[near])
-    join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
-    return pa.table({"src": join(src), "dst": join(dst)})
+def _crossing(shared: DataFrame, sketches: DataFrame, parts: DataFrame, closest: bool) -> DataFrame:
+    """Pairs of nodes with close sketches that share a bucket of ``shared`` but no component of ``parts``.
+
+    ``closest`` keeps only the closest partner of each node and bucket.
+    """
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        node, part, block = (rows.column(c).to_numpy() for c in ("node", "component", "block"))
+        sketches = _unpack(rows.column("sketch"))
+        left, right = (np.flatnonzero(block == k.as_py()) for k in key[2:])
+        src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in left:
+            others = right[part[right] != part[i]]
+            apart = _distance(sketches[others], sketches[i])
+            near = others[apart <= SKETCH_LIMIT]
+            if closest and len(near):
+                near = others[[np.argmin(apart)]]
+            src.append(np.full(len(near), node[i]))
+            dst.append(node[near])
+        src, dst = np.concatenate(src), np.concatenate(dst)
+        return pa.table({"src": np.maximum(src, dst), "dst": np.minimum(src, dst)})
+
+    placed = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = store(placed.select("band", "value", "n", "node", "component"), "placed")
+    mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_rows = placed.join(mixed.where("low < high"), ["band", "value"]).join(sketches, "node")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = (
+        open_rows.withColumn("block", F.pmod("node", blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(
+            "band", "value", F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper"),
+            "node", "component", "sketch", "block",
+        )
+    )
+    return dealt.groupBy("band", "value", "lower", "upper").applyInArrow(compare, "src bigint, dst bigint")
 
 
 def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -178,24 +226,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .mapInArrow(_screen, "src bigint, dst bigint")
     )
     links = _confirmed(docs, nodes, led)
-    parts = components(links)
-
-    placed = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = store(placed.select("band", "value", "n", "node", "component"), "placed")
-    mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = placed.join(mixed.where("low < high"), ["band", "value"]).join(sketches, "node")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = (
-        open_rows.withColumn("block", F.pmod("node", blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            "band", "value", F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper"),
-            "node", "component", "sketch", "block",
-        )
-    )
-    crossing = dealt.groupBy("band", "value", "lower", "upper").applyInArrow(_compare_block, "src bigint, dst bigint")
-    more = _confirmed(docs, nodes, crossing)
-    parts = components(links.union(more))
+    parts = store(components(links), "components")
+    for closest in (True, False):
+        links = links.union(_confirmed(docs, nodes, _crossing(shared, sketches, parts, closest)))
+        parts = store(components(links), "components")
 
     labelled = nodes.select("node", "first_id").join(parts, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
