@@ -24,7 +24,7 @@ def page_lines(html: Column) -> Column:
     """Visible lines of a page: text between block elements, trimmed, without markup or empty lines."""
     shown = F.regexp_replace(F.regexp_replace(html, _HIDDEN, " "), _BREAK, "\n")
     text = F.regexp_replace(F.regexp_replace(shown, r"<[^>]*>", ""), r"[ \t\x0B\f]+", " ")
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def remove_site_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
