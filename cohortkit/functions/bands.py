@@ -29,9 +29,9 @@ def band_bounds(c: ColumnOrName) -> tuple[Column, Column, Column]:
 
 
 def range_midpoint_int(c: ColumnOrName, default: int = 50) -> Column:
-    """'40-49' -> floor((40 + 49) / 2) = 44; malformed or NULL -> ``default``."""
+    """'40-49' -> floor((40 + 49) / 2) = 44; malformed, NULL or beyond an int -> ``default``."""
     parsed, lo, hi = band_bounds(c)
-    return F.when(parsed, F.floor((lo + hi) / F.lit(2)).cast("int")).otherwise(F.lit(default))
+    return F.coalesce(F.when(parsed, F.floor((lo + hi) / F.lit(2)).try_cast("int")), F.lit(default))
 
 
 def range_midpoint_scaled(c: ColumnOrName, divisor: int = 10, default: float = 2.5) -> Column:

@@ -79,7 +79,7 @@ def roc_auc(scored: DataFrame, keys: Sequence[str], actual: str = "actual", scor
     per_bucket = per_score.groupBy(*keys, "bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     outer_w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     outer = per_bucket.withColumn("neg_lower", F.coalesce(F.sum("bneg").over(outer_w), F.lit(0))).groupBy(*keys).agg(
-        F.sum(F.col("bpos") * F.col("neg_lower")).alias("outer_pairs"),
+        F.sum(F.col("bpos").cast("double") * F.col("neg_lower")).alias("outer_pairs"),
         F.sum("bpos").alias("P"), F.sum("bneg").alias("N"))
     joined = outer.join(inner, list(keys))
     auc = F.when((F.col("P") == 0) | (F.col("N") == 0), F.lit(0.0)).otherwise(

@@ -95,7 +95,6 @@ def jobs() -> dict[str, Job]:
         "fit_gradient_boosting": training.fit_gradient_boosting,
         "fit_regularized_boosting": training.fit_regularized_boosting,
         "resampled_fit": training.resampled_fit,
-        "random_search": training.random_search,
         "train_and_evaluate": training.train_and_evaluate,
         "feature_importances": training.feature_importances,
         "score_cohort": training.score_cohort,

@@ -21,7 +21,7 @@ from cohortkit.functions import prediction_label, risk_level, round_half_even
 from cohortkit.operators import metrics as M
 from cohortkit.operators import models as MD
 from cohortkit.operators.sampling import stratified_folds
-from cohortkit.operators.smote import smote
+from cohortkit.operators.smote import fold_neighbour_lists, smote
 from cohortkit.plans.features import fit_encoder, labelled_cohort, split_cohort
 from cohortkit.session import cut_lineage, output_path, read_table, table_path
 from cohortkit.sources.reports import read_json_report, write_json_report
@@ -128,22 +128,26 @@ def candidates(family: str, n_iter: int, seed: int = presets.SEED) -> list[dict]
     return ([default] + drawn)[:max(n_iter, 1)]
 
 
-def _resampled_folds(folds: DataFrame, seed: int) -> dict[int, DataFrame]:
-    """SMOTE applied to each fold's training part once, shared by every candidate.
+def _resampled_folds(folds: DataFrame, seed: int) -> dict[int | None, DataFrame]:
+    """SMOTE applied once to each fold's training part, and under None to all rows.
 
-    The five oversamplings are independent jobs, submitted from driver threads.
+    Neighbours are searched once, before any thread starts: the first linear
+    algebra of a process must not run in several threads.  The oversamplings
+    are then independent jobs, submitted from driver threads.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    lists = fold_neighbour_lists(folds, FOLDS, seed=seed)
+
     def run(f):
-        rows = folds.where(F.col("fold") != f).select("record_id", "label", "features")
-        return f, cut_lineage(smote(rows, seed=seed))
+        rows = folds if f is None else folds.where(F.col("fold") != f)
+        return f, cut_lineage(smote(rows.select("record_id", "label", "features"), seed=seed, lists=lists[f]))
 
     with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-        return dict(pool.map(run, range(FOLDS)))
+        return dict(pool.map(run, [None, *range(FOLDS)]))
 
 
-def random_search(spark: SparkSession, data_dir: str, n_iter: int = 2, seed: int = presets.SEED,
+def random_search(spark: SparkSession, data_dir: str, n_iter: int = 30, seed: int = presets.SEED,
                   families=tuple(presets.TRAINED_FAMILIES)) -> DataFrame:
     """Per family and candidate: fold recalls, their mean and sd, and rank by mean recall.
 
@@ -155,7 +159,7 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 2, seed: int
     train = _train_rows(encoded)
     folds = cut_lineage(stratified_folds(train, "label", "record_id", FOLDS, seed))
     resampled = _resampled_folds(folds, seed)
-    full = cut_lineage(smote(train, seed=seed))
+    full = resampled[None]
     trials = []
     for family in families:
         cands = MD.sample_candidates(presets.SEARCH_SPACES[family], n_iter, seed)
@@ -196,7 +200,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, n_iter: int = SEARCH_
     sizes = encoded.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "test").alias("t")).first()
     folds = cut_lineage(stratified_folds(train, "label", "record_id", FOLDS, seed))
     resampled = _resampled_folds(folds, seed)
-    full = cut_lineage(smote(train, seed=seed))
+    full = resampled[None]
     results = []
     for family in families:
         trials = MD.cross_validate(family, candidates(family, n_iter, seed), folds, resampled, len(names),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,9 @@ def output_path(spark: SparkSession, kind: str, name: str, source: str | None =
     """
     leaf = name
     if source is not None:
-        digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+        # A URI already names one place; only a plain path depends on the working directory.
+        place = source if re.match(r"[A-Za-z][\w+.-]*:", source) else os.path.abspath(source)
+        digest = hashlib.sha1(place.encode()).hexdigest()[:10]
         leaf = f"{name}-{digest}"
     return f"{workspace(spark)}/cohortkit/{kind}/{leaf}"
 

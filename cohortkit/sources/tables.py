@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +90,7 @@ def land_once(df: DataFrame, path: str, count_by: str | None = None) -> DataFram
 
 
 # NULL is written as the conventional marker \N; the empty string is written as "".
+# Text that starts with a backslash gets another one, so no text can equal the marker.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
@@ -96,6 +98,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -103,13 +107,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Headered delimited text without an index column, overwriting earlier output.
 
     NULL is written as ``\\N`` and the empty string as ``""``, so the two stay
-    distinct (a text value equal to ``\\N`` itself would read back as NULL);
-    quotes are doubled, and every other value, the text 'None' included, is
-    read back as written.
+    distinct; quotes are doubled, and every value, padding, the texts 'None'
+    and ``\\N`` included, is read back as written.
     """
+    df = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered delimited text written by :func:`write_csv` under a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    return _texts(df, lambda c: F.when(c.startswith("\\\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Apply ``change`` to every string column."""
+    return df.withColumns({c: change(F.col(c)) for c, kind in df.dtypes if kind == "string"})

@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from cohortkit import presets
+from cohortkit.functions.bands import range_midpoint_int
 from cohortkit.plans import ingest
+from cohortkit.session import output_path
 from cohortkit.sources.reports import read_json_report, write_json_report
 from cohortkit.sources.tables import land_once, read_csv, read_optional, write_csv
 
@@ -26,7 +28,7 @@ def test_csv_round_trip_keeps_none_nulls_and_punctuation(spark, tmp_path):
     base = {c: None for c in presets.COHORT_SCHEMA.fieldNames()}
     rows = []
     for i, (gene, surgery) in enumerate([("None", ""), (None, 'a "quoted", value'), ("BRCA1/2", "x,y"),
-                                         ("Not Applicable", "line\nbreak")]):
+                                         ("Not Applicable", "line\nbreak"), (" pad ", "\\N"), ("\\\\N", "\\x")]):
         r = dict(base, record_id=i, Gene_Mutations=gene, Surgery_Type=surgery, BMI=0.1 + 0.2, Age=i)
         rows.append(tuple(r[c] for c in presets.COHORT_SCHEMA.fieldNames()))
     df = spark.createDataFrame(rows, presets.COHORT_SCHEMA)
@@ -49,6 +51,22 @@ def test_json_report_round_trip_and_bad_input(spark, data_root, tmp_path):
     (junk / "part-0.json").write_text("{not json\n]]\n")
     bad = read_json_report(spark, str(junk), ingest.EVALUATION_SCHEMA)
     assert bad.count() == 0 and bad.schema == ingest.EVALUATION_SCHEMA
+    with open(next((tmp_path / "report").glob("part-*.json")), "a") as report:
+        report.write("{not json\n")
+    for checksum in (tmp_path / "report").glob(".*.crc"):
+        checksum.unlink()
+    assert read_json_report(spark, str(tmp_path / "report"), ingest.EVALUATION_SCHEMA).count() == 0
+
+
+def test_output_path_of_a_uri_ignores_the_working_directory(spark, tmp_path, monkeypatch):
+    before = output_path(spark, "landed", "t", "hdfs://store/tables/t.parquet")
+    monkeypatch.chdir(tmp_path)
+    assert output_path(spark, "landed", "t", "hdfs://store/tables/t.parquet") == before
+
+
+def test_huge_band_gets_the_default(spark):
+    row = spark.createDataFrame([("99999999999-99999999999", "40-49")], "a string, b string")
+    assert tuple(row.select(range_midpoint_int("a"), range_midpoint_int("b")).first()) == (50, 44)
 
 
 def test_landing_is_idempotent(spark, tmp_path):

@@ -113,3 +113,21 @@ def test_smote_balanced_input_unchanged(spark):
     df = spark.createDataFrame([(1, 0, [0.0]), (2, 1, [1.0])], "record_id long, label int, features array<double>")
     out = smote(df).collect()
     assert len(out) == 2 and not any(r.synthetic for r in out)
+
+
+def test_shared_neighbour_lists_equal_a_search_per_fold(spark):
+    """Record 7 is repeated and its copies lie in different folds."""
+    import random
+
+    from cohortkit.operators.smote import fold_neighbour_lists, neighbour_lists
+
+    rng = random.Random(4)
+    rows = [(i, int(i < 60), i % 5, [rng.random(), rng.random()]) for i in range(200)]
+    rows.append((7, 1, 4, rows[7][3]))
+    folds = spark.createDataFrame(rows, "record_id bigint, label int, fold int, features array<double>")
+    shared = fold_neighbour_lists(folds, 5)
+    for fold in (None, 2, 4):
+        own = folds.where("label = 1") if fold is None else folds.where(f"label = 1 and fold != {fold}")
+        expected = {r.vid: [e.rid for e in r.entries] for r in neighbour_lists(own).collect()}
+        got = {r.vid: [e.rid for e in r.entries] for r in shared[fold].collect()}
+        assert {v: got[v] for v in expected} == expected
