@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import cohort, columns, dashboard, evaluation, features, ingest, requests, scoring, training
+from cohortkit.plans import audit, cohort, columns, dashboard, evaluation, features, ingest, requests, scoring, training
 from cohortkit.streaming import requests as request_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -73,6 +73,9 @@ def jobs() -> dict[str, Job]:
         "model_info": evaluation.model_info,
         "model_recall_trend": evaluation.model_recall_trend,
         "fold_score_calibration": evaluation.fold_score_calibration,
+        "threshold_sweep": audit.threshold_sweep,
+        "recall_by_patient_group": audit.recall_by_patient_group,
+        "cohort_drift_by_run": audit.cohort_drift_by_run,
         "coerce_request_numbers": requests.coerce_request_numbers,
         "validate_requests": requests.validate_requests,
         "check_surgery_for_type": requests.check_surgery_for_type,
@@ -80,6 +83,8 @@ def jobs() -> dict[str, Job]:
         "request_rejects_by_field": requests.request_rejects_by_field,
         "requests_by_client_day": requests.requests_by_client_day,
         "request_latency_by_channel": requests.request_latency_by_channel,
+        "client_reject_rate": requests.client_reject_rate,
+        "comparable_patient_rates": requests.comparable_patient_rates,
         "stratified_split": features.stratified_split,
         "stratified_folds": features.stratified_folds,
         "impute_median": features.impute_median,
@@ -103,5 +108,6 @@ def jobs() -> dict[str, Job]:
         "score_requests": scoring.score_requests,
         "score_request_stream": request_streams.score_request_stream,
         "request_rejects_hourly_stream": request_streams.request_rejects_hourly_stream,
+        "collapse_request_retries_stream": request_streams.collapse_request_retries_stream,
     }
     return out

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import presets
+from cohortkit.functions import bucket_right_closed
+from cohortkit.operators.reports import AGE_EDGES
 from cohortkit.operators.validate import apply_defaults, coerce_numeric, surgery_warning, validate
 from cohortkit.session import cut_lineage, output_path, read_table, spread, table_path
 
@@ -58,17 +60,21 @@ def apply_form_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_defaults(requests(spark, data_dir)).select("request_id", "received_at", *presets.FEATURES)
 
 
+def schema_position(field: str) -> F.Column:
+    """Place of a field name in the record schema."""
+    return F.array_position(F.array(*[F.lit(f) for f in presets.FEATURES]), F.col(field))
+
+
 def request_rejects_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows and distinct requests per (field, reason), most frequent first."""
     # Exploding the reasons keeps only rejected rows (an empty list gives none) without a filter on
     # validity, which the optimizer would rewrite into a copy of every field's parsing expression.
     pairs = validated(spark, data_dir).select("request_id", F.explode("reasons").alias("r")).select(
         "request_id", "r.field", "r.reason")
-    order = F.array_position(F.array(*[F.lit(f) for f in presets.FEATURES]), F.col("field"))
     return (
         pairs.groupBy("field", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"), F.count_distinct("request_id").alias("distinct_requests"))
-        .orderBy(F.desc("rejected_rows"), order, "reason")
+        .orderBy(F.desc("rejected_rows"), schema_position("field"), "reason")
     )
 
 
@@ -117,3 +123,50 @@ def request_latency_by_channel(spark: SparkSession, data_dir: str, accuracy: int
                 F.col("q")[1].alias("p95_seconds"), "late_rows")
         .orderBy("day", "channel")
     )
+
+
+def client_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and rejects per client and UTC week, with the reason most rejected rows carry.
+
+    ``week_start`` is the Monday.  Ties between reasons go to the earlier field
+    of the record schema, then to the reason first in order.  Each request
+    adds one entry without a field beside its reasons, so one pass over the
+    validated rows counts both, and busy clients are combined before the
+    shuffle.
+    """
+    every = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("reason")))
+    entries = validate(requests_spread(spark, data_dir)).select(
+        "client_id", F.trunc(utc_day(F.col("received_at")), "week").alias("week_start"), "valid",
+        F.inline(F.concat(every, "reasons")))
+    counts = entries.groupBy("client_id", "week_start", "field", "reason").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("rejected"))
+    total = F.col("field").isNull()
+    first = F.when(~total, F.struct((-F.col("n")).alias("n"), schema_position("field").alias("at"), "reason", "field"))
+    return counts.groupBy("client_id", "week_start").agg(
+        F.max(F.when(total, F.col("n"))).alias("requests"), F.max(F.when(total, F.col("rejected"))).alias("rejected"),
+        F.min(first).alias("top"),
+    ).select("client_id", "week_start", "requests", "rejected", (F.col("rejected") / F.col("requests")).alias("reject_rate"),
+             F.col("top.field").alias("top_field"), F.col("top.reason").alias("top_reason"))
+
+
+def comparable_patient_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every valid request, the cohort's records of equal cancer type, stage and age group, and their relapses.
+
+    Requests without comparable records have 0, 0 and no rate.  The table of
+    rates is broadcast: valid requests know only the schema's cancer types,
+    stages and age groups, which bounds it at a few hundred rows.
+    """
+    stages = presets.RANGES["Tumor_Stage"]
+    group = ["Cancer_Type", "Tumor_Stage", "age_group"]
+    records = read_table(spark, data_dir, "patient_cohort").where(
+        F.col("Cancer_Type").isin(presets.DOMAINS["Cancer_Type"]) & F.col("Tumor_Stage").between(*stages)
+    ).select("record_id", *group[:2], bucket_right_closed("Age", AGE_EDGES).alias("age_group"), presets.LABEL)
+    rates = records.where(F.col("age_group").isNotNull()).dropDuplicates(["record_id"]).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("comparable"), F.count_if(F.col(presets.LABEL) == "Yes").alias("relapsed"))
+    # A generator keeps the valid rows: a filter would copy every field's parser into itself.
+    row = F.struct("request_id", "received_at", *group[:2], bucket_right_closed("Age", AGE_EDGES).alias("age_group"))
+    wanted = validated(spark, data_dir).select(F.inline(F.when(F.col("valid"), F.array(row))))
+    return wanted.join(F.broadcast(rates), group, "left").select(
+        "request_id", "received_at", F.coalesce("comparable", F.lit(0)).alias("comparable"),
+        F.coalesce("relapsed", F.lit(0)).alias("relapsed"),
+        (F.col("relapsed") * F.lit(100.0) / F.col("comparable")).alias("relapse_rate"))

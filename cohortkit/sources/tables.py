@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable
 
@@ -80,15 +79,21 @@ def land_once(df: DataFrame, path: str, count_by: str | None = None) -> DataFram
     df.write.mode("ignore").parquet(path)
     landed = spark.read.parquet(path)
     if count_by is not None:
-        counts = landed.groupBy(count_by).count().collect()
-        report = {"path": path, "rows": sum(r["count"] for r in counts),
-                  "counts": {str(r[count_by]): r["count"] for r in counts}}
-        log.info("landed %s", json.dumps(report))
-        spark.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(
-            path.rstrip("/") + "_report")
+        report_counts(landed, path, count_by)
     return landed
 
 
+def report_counts(table: DataFrame, path: str, count_by: str) -> None:
+    """Log the row count and the counts per ``count_by`` value of the table at ``path``, and write them beside it."""
+    counts = table.groupBy(F.col(count_by).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    target = path.rstrip("/") + "_report"
+    counts.write.mode("overwrite").json(target)
+    totals = table.sparkSession.read.schema("value string, rows long").json(target).agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("values"), F.max_by("value", "rows").alias("largest")).first()
+    log.info("%s: %s rows, %s values of %s, most often %s", path, totals["rows"] or 0, totals["values"], count_by,
+             totals["largest"])
+
+
 # NULL is written as the conventional marker \N; the empty string is written as "".
 # Text that starts with a backslash gets another one, so no text can equal the marker.
 CSV_OPTIONS = {

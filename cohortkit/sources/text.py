@@ -13,15 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.sources.tables import report_counts
+
 # Tokens read as missing by common CSV readers (the empty field and the usual spellings of NaN / NA / null).
 DEFAULT_NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
                      "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
+# Text as it stands: quoted fields may hold commas, quotes and line breaks, and padding is kept.
+VERBATIM = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false", "emptyValue": "", "maxCharsPerColumn": "-1"}
+
+
 def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType, na: str = "?") -> DataFrame:
     """Positional columns named by ``schema``; the ``na`` token is read as NULL."""
-    return (spark.read.schema(schema).option("header", "false").option("nullValue", na)
-            .option("mode", "PERMISSIVE").csv(path))
+    return spark.read.schema(schema).options(**VERBATIM).option("header", "false").option("nullValue", na).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, na_tokens: Sequence[str] = ("",)) -> DataFrame:
@@ -32,8 +38,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, na_tokens: Se
     Pass ``DEFAULT_NA_TOKENS`` to mimic readers that treat the text 'None' as
     missing; the default keeps 'None' as a value.
     """
-    raw = (spark.read.option("header", "true").option("inferSchema", "false").option("nullValue", "\u0000")
-           .option("emptyValue", "").csv(path))
+    raw = (spark.read.options(**VERBATIM).option("header", "true").option("inferSchema", "false")
+           .option("nullValue", "\u0000").csv(path))
     tokens = list(na_tokens)
     cols = []
     for field in schema.fields:
@@ -43,6 +49,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, na_tokens: Se
     return raw.select(*cols)
 
 
+def convert_headerless(spark: SparkSession, delivery: str, target: str, schema: T.StructType, count_by: str,
+                       na_tokens: Sequence[str] = ("?", *DEFAULT_NA_TOKENS)) -> DataFrame:
+    """Turn delivered text without a header into headered text at ``target``, once, and read that as a typed table.
+
+    The delivery's columns are in the order of ``schema``.  A later run finds
+    the headered text and neither converts nor rewrites it.  The row count and
+    the counts per ``count_by`` value are logged and stored beside it.
+    """
+    names = T.StructType([T.StructField(name, T.StringType()) for name in schema.fieldNames()])
+    rows = read_headerless_csv(spark, delivery, names, na="?")
+    rows.write.mode("ignore").options(**VERBATIM).options(header="true", quoteAll="true", nullValue="?").csv(target)
+    table = read_csv(spark, target, schema, na_tokens)
+    report_counts(table, target, count_by)
+    return table
+
+
 def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of the first ``.csv`` member of every ``.zip`` archive under ``path``.
 

@@ -81,3 +81,23 @@ def test_hourly_stream_equals_batch(spark, small_dir):
     assert _multiset(out, cols) == _multiset(expected, cols)
     rerun = streams.request_rejects_hourly_stream(spark, small_dir)
     assert _multiset(rerun, cols) == _multiset(expected, cols)
+
+
+def test_retries_collapse_over_any_batches(spark, small_dir, tmp_path):
+    table = read_table(spark, small_dir, "risk_requests")
+    parts = str(tmp_path / "risk_requests.parquet")
+    # Retries of a request lie in different files, and later ones may be read first.
+    table.repartition(3).write.parquet(parts)
+    out = streams.collapse_request_retries_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    first = {}
+    for r in table.collect():
+        kept, attempts, last = first.get(r.request_id, (r, 0, r.received_at))
+        first[r.request_id] = (min(kept, r, key=lambda x: x.received_at), attempts + 1, max(last, r.received_at))
+    expected = {tuple(r) + (n, last) for r, n, last in first.values()}
+    assert out.columns == [*table.columns, "attempts", "last_received_at"]
+    assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, expected))
+    # More requests arrive between two runs.
+    table.limit(5).write.mode("append").parquet(parts)
+    again = streams.collapse_request_retries_stream(spark, str(tmp_path))
+    assert again.agg(F.sum("attempts")).first()[0] == table.count() + 5
+    assert again.count() == len(first)

@@ -13,7 +13,7 @@ ORDERED = {
     "value_counts", "relapse_rate_by_cancer_type", "relapse_rate_by_source", "age_group_crosstab",
     "relapse_rate_by_stage", "treatment_impact", "relapse_rate_by_smoking", "rate_severity_bands",
     "model_comparison", "top_features", "model_recall_trend", "risk_factor_prevalence", "risk_factor_prevalence_by_source",
-    "request_rejects_by_field", "requests_by_client_day", "fold_score_calibration",
+    "request_rejects_by_field", "requests_by_client_day", "fold_score_calibration", "threshold_sweep",
 }
 
 
