@@ -2,12 +2,13 @@
 
 import collections
 import math
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from cohortkit.operators.sampling import largest_remainder_quotas, stratified_folds, stratified_split
-from cohortkit.operators.smote import smote
+from cohortkit.operators.smote import neighbour_lists, smote
 from cohortkit.plans import features
 
 
@@ -98,7 +99,7 @@ def test_smote_exact_on_handmade_rows(spark):
     rows += [(100, 1, [10.0, 10.0]), (100, 1, [10.0, 10.0]), (101, 1, [10.5, 10.0])]
     rows += [(200 + i, 0, [float(i), -5.0]) for i in range(30)]
     df = spark.createDataFrame(rows, "record_id long, label int, features array<double>")
-    out = smote(df, slab_rows=4).collect()
+    out = smote(df, cell_rows=4).collect()
     _check_smote(out)
     assert sum(1 for r in out if r.synthetic) == 30 - 12
 
@@ -106,7 +107,7 @@ def test_smote_exact_on_handmade_rows(spark):
 def test_smote_on_encoded_cohort(spark, small_dir):
     encoded, _ = features.encoded_cohort(spark, small_dir)
     train = encoded.where("split = 'train'").select("record_id", "label", "features")
-    _check_smote(smote(train, slab_rows=64).collect())
+    _check_smote(smote(train, cell_rows=64).collect())
 
 
 def test_smote_balanced_input_unchanged(spark):
@@ -131,3 +132,26 @@ def test_shared_neighbour_lists_equal_a_search_per_fold(spark):
         expected = {r.vid: [e.rid for e in r.entries] for r in neighbour_lists(own).collect()}
         got = {r.vid: [e.rid for e in r.entries] for r in shared[fold].collect()}
         assert {v: got[v] for v in expected} == expected
+
+
+def test_approximate_neighbours_over_many_cells(spark, data_root):
+    """With over 50 cells at least nine in ten neighbours are true ones, and none is over twice as far as the fifth."""
+    encoded, _ = features.encoded_cohort(spark, os.path.join(data_root, "sf0.01"))
+    minority = encoded.where("split = 'train' and label = 1").select("record_id", "label", "features")
+    lists = {}
+    for exact in (True, False):
+        rows = neighbour_lists(minority, exact=exact, cell_rows=48, probes=8).collect()
+        lists[exact] = {r.vid: [(e.d, e.rid) for e in r.entries] for r in rows}
+    assert len(lists[True]) > 50 * 48 and lists[True].keys() == lists[False].keys()
+    rows = minority.select(F.xxhash64("features").alias("vid"), "features").collect()
+    every = np.array([r.features for r in rows])
+    true = total = 0
+    for vid, entries in lists[False].items():
+        exact = lists[True][vid]
+        true += len(set(entries) & set(exact))
+        total += len(exact)
+        assert entries[-1][0] <= 2 * exact[-1][0] + 1e-9
+    assert true >= 0.9 * total
+    for r in rows[:200]:
+        nearest = np.sort(np.sqrt(((every - np.array(r.features)) ** 2).sum(1)))[:6]
+        assert np.allclose([d for d, _ in lists[True][r.vid]], nearest)
