@@ -10,6 +10,10 @@ location, and the scoring jobs load them (training first when absent).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from types import MappingProxyType
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +31,11 @@ from cohortkit.session import cut_lineage, output_path, read_table, table_path
 from cohortkit.sources.reports import read_json_report, write_json_report
 from cohortkit.sources.tables import path_exists
 
-# Candidates per family in the registered jobs: the family's default point plus
-# draws from its grid.  The full search of the clinical preset uses 30.
-SEARCH_CANDIDATES = 1
+# Candidates per family: the family's default point plus draws from its grid.  Logistic fits are quick; every
+# further candidate of a tree family costs five fits of at least a hundred trees.
+SEARCH_CANDIDATES = {"Logistic Regression": 4, "Random Forest": 1, "Gradient Boosting": 1, "Regularized Boosting": 1}
 FOLDS = 5
-# Fits submitted concurrently from driver threads; each holds its own cached input.
+# Fits of one family submitted concurrently from driver threads.
 FIT_THREADS = 4
 
 PARAMS_TYPE = T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
@@ -135,8 +139,6 @@ def _resampled_folds(folds: DataFrame, seed: int) -> dict[int | None, DataFrame]
     algebra of a process must not run in several threads.  The oversamplings
     are then independent jobs, submitted from driver threads.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     lists = fold_neighbour_lists(folds, FOLDS, seed=seed)
 
     def run(f):
@@ -187,7 +189,8 @@ def _holdout_metrics(scored: DataFrame) -> dict:
     return {**row.asDict(), "roc_auc": auc["roc_auc"] if auc else 0.0}
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str, n_iter: int = SEARCH_CANDIDATES,
+def train_and_evaluate(spark: SparkSession, data_dir: str,
+                       n_iter: Mapping[str, int] = MappingProxyType(SEARCH_CANDIDATES),
                        seed: int = presets.SEED, families=tuple(presets.TRAINED_FAMILIES)) -> DataFrame:
     """Split, encode, tune each family by cross-validated recall, evaluate on the holdout, keep the best.
 
@@ -201,14 +204,16 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, n_iter: int = SEARCH_
     folds = cut_lineage(stratified_folds(train, "label", "record_id", FOLDS, seed))
     resampled = _resampled_folds(folds, seed)
     full = resampled[None]
-    results = []
-    for family in families:
-        trials = MD.cross_validate(family, candidates(family, n_iter, seed), folds, resampled, len(names),
+
+    def tune(family: str):
+        trials = MD.cross_validate(family, candidates(family, n_iter[family], seed), folds, resampled, len(names),
                                    FOLDS, seed, threads=FIT_THREADS)
         best = next(r for r in trials if r["rank"] == 1)
         model = MD.fit(family, best["params"], full, len(names), seed)
-        held = _holdout_metrics(MD.score(model, test))
-        results.append((family, best, model, held))
+        return family, best, model, _holdout_metrics(MD.score(model, test))
+
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        results = list(pool.map(tune, families))
     winner = max(range(len(results)), key=lambda i: (results[i][3]["recall"], -i))
     rows = []
     for i, (family, best, model, h) in enumerate(results):
