@@ -133,9 +133,13 @@ def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
 
 
 def levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Distinct non-null values of each column in byte order."""
-    row = df.agg(*[F.sort_array(F.collect_set(F.col(c))).alias(c) for c in cols]).first()
-    return {c: list(row[c] or []) for c in cols}
+    """Distinct non-null values of each column in byte order, found for all columns in one distributed pass."""
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])))
+    found: dict[str, list[str]] = {c: [] for c in cols}
+    for row in pairs.where(F.col("v").isNotNull()).distinct().collect():
+        found[row["c"]].append(row["v"])
+    return {c: sorted(values) for c, values in found.items()}
 
 
 def kept_levels(values: Sequence[str]) -> list[str]:

@@ -5,6 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from cohortkit.operators.features import levels
 from cohortkit import presets
 from cohortkit.plans import features, requests
 
@@ -55,3 +56,10 @@ def test_latency_percentiles_close_to_exact(spark, small_dir):
         assert r.rows == len(values)
         assert r.median_seconds in set(values)
         assert r.late_rows == int((values > 3600).sum())
+
+
+def test_levels_are_distinct_values_in_byte_order(spark):
+    # Made-up values, one column without any.
+    df = spark.createDataFrame([("b", None), ("a", None), ("é", None), (None, None), ("b", None), ("B", None)],
+                               "x string, y string")
+    assert levels(df, ["x", "y"]) == {"x": ["B", "a", "b", "é"], "y": []}
