@@ -3,7 +3,7 @@
 Inputs are scored rows with a group key (for example run and model), a 0/1
 ``actual`` and a probability ``score``.  Everything is an aggregation keyed by
 the group, so a group holding a third of all rows is still combined
-map-side; ROC AUC additionally ranks scores inside score buckets so that no
+map-side; ROC AUC additionally ranks scores inside ranges of scores so that no
 task sees a whole group.
 """
 
@@ -59,32 +59,32 @@ def binary_metrics(counts: DataFrame, keys: Sequence[str], digits: int = 4) -> D
 
 
 def roc_auc(scored: DataFrame, keys: Sequence[str], actual: str = "actual", score: str = "score",
-            buckets: int = 1024) -> DataFrame:
+            buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC per group: share of (positive, negative) pairs ranked right, ties half.
 
-    Rows are first combined into one row per (group, distinct score).  Scores
-    are cut into ``buckets`` ranges: pairs across buckets are counted from
-    per-bucket totals (a running sum over at most ``buckets`` rows per group),
-    pairs inside a bucket from a running sum over that bucket's distinct
-    scores.  No task holds a whole group.  0.0 when a class is absent.
+    Rows are first combined into one row per (group, distinct score).  These
+    are cut into ranges of nearly equal row counts (``buckets`` of them, by
+    default as many as shuffle partitions), however close together the scores
+    lie.  Pairs inside a range come from a running sum over its scores, pairs
+    across ranges from a running sum over the ranges' totals, so no task holds
+    a whole group.  Pairs are counted as doubles, which do not overflow.  0.0
+    when a class is absent.
     """
-    s = F.col(score)
-    per_score = scored.where(s.isNotNull()).groupBy(*keys, score).agg(
+    def below(value: str, *within: str, order: str) -> Column:
+        w = Window.partitionBy(*keys, *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(w), F.lit(0)).cast("double")
+
+    per_score = scored.where(F.col(score).isNotNull()).groupBy(*keys, score).agg(
         F.count_if(F.col(actual) == 1).alias("pos"), F.count_if(F.col(actual) != 1).alias("neg"))
-    b = F.least(F.greatest(F.floor(s * F.lit(buckets)), F.lit(0)), F.lit(buckets)).cast("int")
-    per_score = per_score.withColumn("bucket", b)
-    inner_w = Window.partitionBy(*keys, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    inner = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(inner_w), F.lit(0))).groupBy(*keys).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))).alias("inner_pairs"))
-    per_bucket = per_score.groupBy(*keys, "bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
-    outer_w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    outer = per_bucket.withColumn("neg_lower", F.coalesce(F.sum("bneg").over(outer_w), F.lit(0))).groupBy(*keys).agg(
-        F.sum(F.col("bpos").cast("double") * F.col("neg_lower")).alias("outer_pairs"),
-        F.sum("bpos").alias("P"), F.sum("bneg").alias("N"))
-    joined = outer.join(inner, list(keys))
-    auc = F.when((F.col("P") == 0) | (F.col("N") == 0), F.lit(0.0)).otherwise(
-        (F.col("outer_pairs") + F.col("inner_pairs")) / (F.col("P").cast("double") * F.col("N").cast("double")))
-    return joined.select(*keys, auc.alias("roc_auc"))
+    cuts = [*keys, score] if buckets is None else [buckets, *keys, score]
+    ranged = per_score.repartitionByRange(*cuts).withColumn("bucket", F.spark_partition_id())
+    per_bucket = ranged.withColumn("neg_below", below("neg", "bucket", order=score)).groupBy(*keys, "bucket").agg(
+        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))).alias("inner_pairs"),
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    totals = per_bucket.withColumn("neg_below", below("neg", order="bucket")).groupBy(*keys).agg(
+        F.sum(F.col("inner_pairs") + F.col("pos") * F.col("neg_below")).alias("pairs"),
+        F.sum("pos").cast("double").alias("pos"), F.sum("neg").cast("double").alias("neg"))
+    return totals.select(*keys, safe_div(F.col("pairs"), F.col("pos") * F.col("neg")).alias("roc_auc"))
 
 
 def classification_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,17 +117,21 @@ def classification_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select(*keys, F.explode(rows).alias("r")).select(*keys, "r.*").orderBy(*keys, "pos").drop("pos")
 
 
+def fold_summary(folds: Column, recall: Column, digits: int = 4) -> list[Column]:
+    """Aggregates over one row per fold: recalls in fold order, their mean and population sd; null folds are left out."""
+    own = F.when(folds.isNotNull(), recall)
+    in_order = F.sort_array(F.collect_list(F.when(folds.isNotNull(), F.struct(folds.alias("fold"), recall.alias("r")))))
+    return [
+        F.transform(in_order, lambda s: s["r"]).alias("fold_recalls"),
+        round_half_even(F.avg(own), digits).alias("cv_recall_mean"),
+        round_half_even(F.stddev_pop(own), digits).alias("cv_recall_std"),
+    ]
+
+
 def fold_recall(scored: DataFrame, keys: Sequence[str], fold: str = "fold", digits: int = 4) -> DataFrame:
     """Recall per fold (folds in order, empty folds left out), with mean and population sd."""
-    per_fold = scored.groupBy(*keys, fold).agg(
-        F.count_if((F.col("actual") == 1) & (F.col("predicted") == 1)).alias("tp"),
-        F.count_if((F.col("actual") == 1) & (F.col("predicted") == 0)).alias("fn"),
-    ).withColumn("r", safe_div(F.col("tp"), F.col("tp") + F.col("fn")))
-    return per_fold.groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct(fold, "r"))), lambda s: s["r"]).alias("fold_recalls"),
-        round_half_even(F.avg("r"), digits).alias("cv_recall_mean"),
-        round_half_even(F.stddev_pop("r"), digits).alias("cv_recall_std"),
-    )
+    per_fold = confusion_counts(scored, [*keys, fold])
+    return per_fold.groupBy(*keys).agg(*fold_summary(F.col(fold), unrounded_metrics()["recall"], digits))
 
 
 def pick_best(df: DataFrame, group: Sequence[str], metric: str = "recall", family: str = "model",

@@ -57,33 +57,33 @@ def cross_val_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and model: holdout metrics, fold statistics, matrix, sizes and the winner."""
+    """Per run and model: holdout metrics, fold statistics, matrix, sizes and the winner.
+
+    One aggregation per run, model and fold gives everything but the AUC,
+    which needs the holdout scores themselves.
+    """
     rows = scored_rows(spark, data_dir)
-    hold = rows.where(F.col("fold").isNull())
-    counts = M.confusion_counts(hold, KEYS)
+    cells = ["tn", "fp", "fn", "tp"]
+    per_fold = M.confusion_counts(rows, [*KEYS, "fold"])
+    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
+    held = F.col("fold").isNull()
+    counts = per_fold.groupBy(*KEYS).agg(
+        *M.fold_summary(F.col("fold"), M.unrounded_metrics()["recall"]),
+        *[F.sum(F.when(held, F.col(c))).alias(c) for c in cells],
+        F.sum(F.when(held, n).otherwise(0)).alias("test_size"), F.sum(F.when(held, 0).otherwise(n)).alias("train_size"),
+    )
     unrounded = M.unrounded_metrics()
     metrics = counts.select(
-        *KEYS, unrounded["recall"].alias("_recall"),
+        *KEYS, "cv_recall_mean", "cv_recall_std", "train_size", "test_size",
+        F.coalesce(unrounded["recall"], F.lit(0.0)).alias("_recall"),
         *[round_half_even(v, 4).alias(k) for k, v in unrounded.items()],
-        M.matrix().alias("confusion_matrix"),
-        (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("test_size"),
-    )
-    auc = M.roc_auc(hold, KEYS).select(*KEYS, round_half_even("roc_auc", 4).alias("roc_auc"))
-    folds = rows.where(F.col("fold").isNotNull())
-    cv = M.fold_recall(folds, KEYS).join(
-        folds.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("train_size")), KEYS)
-    all_groups = rows.select(*KEYS).distinct()
-    joined = (
-        all_groups.join(metrics, KEYS, "left").join(auc, KEYS, "left").join(cv, KEYS, "left")
-        .withColumn("_recall", F.coalesce("_recall", F.lit(0.0)))
+        F.when(F.col("tn").isNotNull(), M.matrix()).alias("confusion_matrix"),
     )
-    best = M.pick_best(joined, ["run_id"], metric="_recall")
+    auc = M.roc_auc(rows.where(held), KEYS).select(*KEYS, round_half_even("roc_auc", 4).alias("roc_auc"))
+    best = M.pick_best(metrics.join(auc, KEYS, "left"), ["run_id"], metric="_recall")
     return best.select(
         *KEYS, "accuracy", "recall", "precision", "f1_score", "roc_auc", "cv_recall_mean", "cv_recall_std",
-        "confusion_matrix",
-        F.coalesce("train_size", F.lit(0)).cast("bigint").alias("train_size"),
-        F.coalesce("test_size", F.lit(0)).cast("bigint").alias("test_size"),
-        "is_best",
+        "confusion_matrix", "train_size", "test_size", "is_best",
     )
 
 

@@ -9,7 +9,7 @@ from cohortkit import presets
 from cohortkit.functions import bucket_right_closed
 from cohortkit.operators.reports import AGE_EDGES
 from cohortkit.operators.validate import apply_defaults, coerce_numeric, surgery_warning, validate
-from cohortkit.session import cut_lineage, output_path, read_table, spread, table_path
+from cohortkit.session import read_table, spread, store_by_validity, table_path
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -39,13 +39,10 @@ def validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with typed fields, ``valid`` and the (field, reason) list.
 
-    Rejected rows are also written, with their reasons, to a quarantine folder;
-    the validated rows are checkpointed once and shared by both outputs.
+    The rows are checked and written once; rejected rows lie, with their
+    reasons, in a quarantine folder of their own.
     """
-    checked = cut_lineage(validated(spark, data_dir))
-    path = output_path(spark, "quarantine", "risk_requests", table_path(data_dir, "risk_requests"))
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(path)
-    return checked
+    return store_by_validity(validated(spark, data_dir), "risk_requests", table_path(data_dir, "risk_requests"))
 
 
 def check_surgery_for_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -299,9 +299,9 @@ def save_and_load_model(spark: SparkSession, data_dir: str, family: str = "Logis
     pipeline = PipelineModel(stages=[encoder, model])
     path = _artifact(spark, data_dir, "round_trip_model")
     pipeline.write().overwrite().save(path)
-    # Reload from the artifact alone, as a new session would.
-    reloaded = PipelineModel.load(path)
-    cohort = read_table(spark.newSession(), data_dir, "patient_cohort")
+    fresh = spark.newSession()
+    reloaded = PipelineModel.read().session(fresh).load(path)
+    cohort = read_table(fresh, data_dir, "patient_cohort")
     model_cols = ["features", "rawPrediction", "probability", "prediction", "_pct", "probability_percentage",
                   "prediction_label"]
     before = scored_with(pipeline, cohort).withColumn("score_before", F.col("_pct") / F.lit(100.0)).drop(*model_cols)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_by_validity(checked: DataFrame, name: str, source: str) -> DataFrame:
+    """Write checked rows once, apart by their ``valid`` flag, and return all of them read back.
+
+    The rejects of a run stay in its ``valid=false`` folder as its quarantine,
+    and a filter on ``valid`` reads only the folder it needs.
+    """
+    path = f"{output_path(checked.sparkSession, 'quarantine', name, source)}/{uuid.uuid4().hex}"
+    checked.write.partitionBy("valid").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path).select(checked.columns)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
 

@@ -57,3 +57,13 @@ def test_pick_best_ties_to_earlier_family(spark):
                                "run_id long, model string, recall double")
     best = {r.model: r.is_best for r in M.pick_best(df, ["run_id"]).collect()}
     assert best == {"XGBoost": False, "Random Forest": True, "Logistic Regression": False}
+
+
+def test_roc_auc_of_scores_packed_together(spark):
+    rng = random.Random(11)
+    # Made-up scores that all lie within a thousandth of each other.
+    rows = [("a", rng.randint(0, 1), 0.5 + rng.randint(0, 400) / 1e6) for _ in range(2000)]
+    got = M.roc_auc(spark.createDataFrame(rows, "g string, actual int, score double"), ["g"], buckets=16).first().roc_auc
+    pos, neg = ([s for _, a, s in rows if a == k] for k in (1, 0))
+    pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg))
+    assert abs(got - pairs / (len(pos) * len(neg))) < 1e-12

@@ -1,6 +1,7 @@
 """Fitted models find the signal, survive save and load, and streams equal their batch forms."""
 
 import collections
+import time
 
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ def test_families_find_signal(spark, small_dir):
         out = job(spark, small_dir)
         rows = out.collect()
         assert all(0.0 <= r.score <= 1.0 for r in rows)
-        assert _auc(out) >= 0.6
+        assert _auc(out) >= 0.62
 
 
 def test_train_and_evaluate_laws(spark, small_dir):
@@ -101,3 +102,16 @@ def test_retries_collapse_over_any_batches(spark, small_dir, tmp_path):
     again = streams.collapse_request_retries_stream(spark, str(tmp_path))
     assert again.agg(F.sum("attempts")).first()[0] == table.count() + 5
     assert again.count() == len(first)
+
+
+def test_hourly_stream_stopped_between_batches(spark, small_dir, tmp_path):
+    table = read_table(spark, small_dir, "risk_requests")
+    parts = str(tmp_path / "risk_requests.parquet")
+    table.repartition(4).write.parquet(parts)
+    query = streams.run_hourly_stream(spark, str(tmp_path), available_now=False, max_files_per_trigger=1)
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.05)
+    query.stop()
+    out = streams.request_rejects_hourly_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    expected = streams.request_rejects_hourly_stream(spark, small_dir)
+    assert _multiset(out, out.columns) == _multiset(expected, out.columns)
