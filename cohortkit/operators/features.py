@@ -17,95 +17,37 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit import presets
 from cohortkit.functions import nan_to_null
+from cohortkit.session import cut_lineage
 
 
-def medians(df: DataFrame, cols: Sequence[str], max_collect: int = 100_000) -> dict[str, float | None]:
+def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column over non-null, non-NaN values (mean of the middle two).
 
-    One pass estimates each column's distinct count.  Columns with few
-    distinct values (ages, stages, months) are counted per value together in
-    one aggregation and their medians read from the sorted counts; columns
-    with many use :func:`exact_median`'s bounded bracket search.
+    Values are counted for all columns together and cut into ranges of nearly
+    equal row counts.  The ranges' totals tell which ones hold the middle
+    ranks, and only those, at most two per column, are searched.
     """
-    xs = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
-    stats = df.agg(*[F.approx_count_distinct(x, 0.05).alias(c) for c, x in xs.items()]).first()
-    small = [c for c in cols if stats[c] <= max_collect // 2]
-    out: dict[str, float | None] = {}
-    if small:
-        pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("c"), xs[c].alias("x")) for c in small])).alias("p")).select("p.*")
-        counts = pairs.where(F.col("x").isNotNull()).groupBy("c", "x").agg(F.count(F.lit(1)).alias("n"))
-        per_col: dict[str, list] = {c: [] for c in small}
-        for r in counts.collect():
-            per_col[r["c"]].append((r["x"], r["n"]))
-        for c in small:
-            out[c] = _median_of_counts(sorted(per_col[c]))
-    for c in cols:
-        if c not in out:
-            out[c] = exact_median(df, c, max_collect)
-    return out
-
-
-def _median_of_counts(value_counts: list[tuple[float, int]], below: int = 0, n: int | None = None):
-    """Median from (value, count) pairs sorted by value; ``below`` rows lie under the first."""
-    if n is None:
-        n = below + sum(k for _, k in value_counts)
-    if n == 0:
-        return None
-    k1, k2 = (n - 1) // 2, n // 2
-    seen, a, b = below, None, None
-    for value, count in value_counts:
-        if a is None and seen + count > k1:
-            a = value
-        if seen + count > k2:
-            b = value
-            break
-        seen += count
-    return (a + b) / 2.0
-
-
-def exact_median(df: DataFrame, col: str, max_collect: int = 100_000, accuracy: int = 10_000) -> float | None:
-    """Exact median with bounded memory: bracket with sketches, then count inside the bracket.
-
-    Spark's exact ``median`` keeps every distinct value of a group in one
-    buffer.  Here a ``percentile_approx`` sketch (rank error n / accuracy)
-    brackets the middle ranks; rows below the bracket are counted, and the
-    bracket is narrowed the same way until it holds at most ``max_collect``
-    distinct values, which are then counted per value and read in order.
-    """
-    x = nan_to_null(F.col(col).cast("double"))
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    n = values.count()
-    if n == 0:
-        return None
-    k1, k2 = (n - 1) // 2, n // 2
-    lo, hi, below = None, None, 0
-    for _ in range(8):
-        inside = values
-        if lo is not None:
-            inside = inside.where((F.col("x") >= lo) & (F.col("x") <= hi))
-        stats = inside.agg(F.count_distinct("x").alias("d"), F.count(F.lit(1)).alias("m")).first()
-        if stats["d"] <= max_collect:
-            break
-        m = stats["m"]
-        eps = 4.0 / accuracy
-        q1 = max(0.0, (k1 - below) / m - eps)
-        q2 = min(1.0, (k2 - below) / m + eps)
-        new_lo, new_hi = inside.agg(F.percentile_approx("x", [q1, q2], accuracy)).first()[0]
-        new_below = below + values.where(F.col("x") < new_lo).count() - (
-            0 if lo is None else values.where(F.col("x") < lo).count())
-        if new_below > k1 or new_below + inside.where(
-                (F.col("x") >= new_lo) & (F.col("x") <= new_hi)).count() <= k2:
-            break
-        lo, hi, below = new_lo, new_hi, new_below
-    inside = values if lo is None else values.where((F.col("x") >= lo) & (F.col("x") <= hi))
-    counts = inside.groupBy("x").agg(F.count(F.lit(1)).alias("c")).orderBy("x").collect()
-    return _median_of_counts([(r["x"], r["c"]) for r in counts], below=below, n=n)
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), nan_to_null(F.col(c).cast("double")).alias("x")) for c in cols])).alias("p"))
+    counts = pairs.select("p.*").where(F.col("x").isNotNull()).groupBy("c", "x").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(counts.repartitionByRange("c", "x").withColumn("range", F.spark_partition_id()))
+
+    through = F.sum("n").over(Window.partitionBy("c").orderBy("range"))
+    ranges = counts.groupBy("c", "range").agg(F.sum("n").alias("n")).select(
+        "c", "range", (through - F.col("n")).alias("below"), through.alias("through"),
+        F.sum("n").over(Window.partitionBy("c")).alias("total"))
+    lower, upper = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    middle = ranges.where((F.col("through") > lower) & (F.col("below") <= upper)).drop("through")
+    last = F.col("below") + F.sum("n").over(Window.partitionBy("c", "range").orderBy("x"))
+    found = counts.join(F.broadcast(middle), ["c", "range"]).withColumn("last", last).where(
+        (F.col("last") > lower) & (F.col("last") - F.col("n") <= upper))
+    rows = found.groupBy("c").agg(((F.min("x") + F.max("x")) / 2).alias("median")).collect()
+    return dict.fromkeys(cols) | {r["c"]: r["median"] for r in rows}
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import Draws, finish
 from cohortkit.plans import columns
+from cohortkit.session import read_table
 
 
 def _collect(df, key="record_id"):
@@ -64,3 +65,36 @@ def test_clipped_rounded_gamma_mean(spark, small_dir):
     mean = spark.range(n).select(finish(d.gamma("s", 2.5, 2), lo=0.5, hi=15.0, digits=1).alias("v")).agg(
         F.avg("v")).first()[0]
     assert abs(mean - 4.98) < 0.1
+
+
+def test_months_are_even_over_the_cohort(spark, small_dir):
+    drawn = columns.draw_uniform_int(spark, small_dir).groupBy("months_draw").count().collect()
+    n = sum(r["count"] for r in drawn)
+    assert all(3 <= r.months_draw <= 95 for r in drawn)
+    assert all(abs(r["count"] / n - 1 / 93) <= 0.003 + 4 * math.sqrt(1 / 93 / n) for r in drawn)
+
+
+def test_only_missing_sizes_are_drawn(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        rows = columns.fill_missing_tumor_size(spark, folder).collect()
+        assert len(rows) == read_table(spark, folder, "cell_measures").count()
+        for r in rows:
+            known = r.tumor_size is not None and not math.isnan(r.tumor_size)
+            assert abs(r.size_filled - r.tumor_size) <= 0.05 + 1e-9 if known else r.size_filled >= 0
+
+
+def test_risk_labels_follow_their_rule(spark, small_dir):
+    cohort = {r.record_id: r for r in read_table(spark, small_dir, "patient_cohort").collect()}
+    drawn = columns.additive_risk_label(spark, small_dir).collect()
+    base = {"Lung": 0.38, "Colon": 0.30, "Prostate": 0.25, "Liver": 0.55, "Mouth": 0.40}
+    labels = {}
+    for r in drawn:
+        c = cohort[r.record_id]
+        p = base.get(c.Cancer_Type, 0.20) + 0.08 * (c.Tumor_Stage - 2) + 0.05 * (c.Tumor_Grade - 2)
+        p += 0.10 * (c.Lymph_Nodes_Involved == "Yes") + 0.20 * (c.Metastasis == "Yes")
+        p += 0.05 * (c.Smoking_Alcohol_History in ("Frequent", "Heavy"))
+        p -= 0.08 * (c.Chemotherapy == "Yes") + 0.05 * (c.Radiation_Therapy == "Yes")
+        assert abs(r.probability - min(max(p, 0.03), 0.95)) < 1e-9
+        labels.setdefault(round(r.probability, 9), []).append(r.drawn_label == "Yes")
+    for p, own in labels.items():
+        assert abs(sum(own) / len(own) - p) <= 4 * math.sqrt(p * (1 - p) / len(own)) + 0.01

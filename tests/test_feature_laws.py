@@ -1,11 +1,12 @@
 """Laws of the encoding jobs and the sketch-based jobs."""
 
 import os
+import statistics
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortkit.operators.features import levels
+from cohortkit.operators.features import levels, medians
 from cohortkit import presets
 from cohortkit.plans import features, requests
 
@@ -63,3 +64,12 @@ def test_levels_are_distinct_values_in_byte_order(spark):
     df = spark.createDataFrame([("b", None), ("a", None), ("é", None), (None, None), ("b", None), ("B", None)],
                                "x string, y string")
     assert levels(df, ["x", "y"]) == {"x": ["B", "a", "b", "é"], "y": []}
+
+
+def test_exact_medians_of_odd_columns(spark):
+    # Made-up columns: ties, an even count, one value, NaN and null, nothing at all.
+    rows = [(float(i % 7), float(i * i), None if i else 3.0, float("nan") if i % 2 else -float(i), None) for i in range(1000)]
+    df = spark.createDataFrame(rows, "ties double, even double, one double, holes double, none double")
+    expected = {c: statistics.median(v) if (v := [x for x in col if x is not None and x == x]) else None
+                for c, col in zip(df.columns, zip(*rows))}
+    assert medians(df.repartition(5), df.columns) == expected
