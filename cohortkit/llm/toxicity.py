@@ -9,6 +9,7 @@ examples themselves, each scored without itself, and the nearest examples are re
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,28 +24,34 @@ from cohortkit.session import read_table
 #: Labelled documents that the index is fitted on, at most (about: they are drawn by hash), and its terms.
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
-#: A term is used when its share among toxic examples lies this many standard errors above that of others,
-#: at least three toxic examples have it, and most examples that have it are toxic.
-MIN_Z = 4.5
+#: A term is used when most examples that have it are toxic, and when chance would gather so many toxic ones
+#: with a probability of at most exp(-MIN_EVIDENCE).
+MIN_EVIDENCE = 9.0
 NEIGHBOURS = 15
 BLOCK = 64
 TOXIC_SCORE = 0.7
-#: Words longer than this also count by their first letters, so related words support each other.
-STEM = 5
+#: Words longer than these also count by so many first bytes, so related words support each other.
+STEMS = (5, 6, 7)
+#: A term found at least so often in a text counts as a further term: clean texts hold a telling word once by chance.
+REPEATS = (2, 4)
 
 #: ASCII letters in lower case; every other ASCII character separates words, all other bytes stay.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
 def _terms(text: str | bytes | None) -> dict[bytes, int]:
-    """Occurrences of each word and word beginning."""
+    """Occurrences of each word and word beginning, also under the numbers of REPEATS that they reach."""
     counts: dict[bytes, int] = {}
-    for word in (text.encode() if isinstance(text, str) else text or b"").translate(_FOLD).split():
-        counts[word] = counts.get(word, 0) + 1
-        if len(word) > STEM:
-            stem = word[:STEM] + b"*"
-            counts[stem] = counts.get(stem, 0) + 1
-    return counts
+    words = Counter((text.encode() if isinstance(text, str) else text or b"").translate(_FOLD).split())
+    for word, n in words.items():
+        counts[word] = n
+        for length in STEMS:
+            if len(word) <= length:
+                break
+            stem = word[:length] + b"*"
+            counts[stem] = counts.get(stem, 0) + n
+    repeated = [(term, n) for term, n in counts.items() if n >= REPEATS[0]]
+    return counts | {b"%s %d" % (term, least): n for term, n in repeated for least in REPEATS if n >= least}
 
 
 def _examples_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,11 +157,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     use = terms.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")
     )
-    rate = F.col("n") / n["all"]
-    gap = F.col("n_toxic") / max(n.toxic, 1) - (F.col("n") - F.col("n_toxic")) / max(n["all"] - n.toxic, 1)
-    error = F.sqrt(rate * (1 - rate) * (1 / max(n.toxic, 1) + 1 / max(n["all"] - n.toxic, 1)))
-    use = use.where("n_toxic >= 3 and 2 * n_toxic >= n").withColumn("z", gap / F.greatest(error, F.lit(1e-12))).where(F.col("z") >= MIN_Z)
-    chosen = use.orderBy(F.desc("z"), "term").limit(MAX_TERMS).collect()
+    rate, share = n.toxic / max(n["all"], 1), F.col("n_toxic") / F.col("n")
+    others = F.col("n") - F.col("n_toxic")
+    # The Chernoff bound on finding n_toxic toxic ones among n examples.
+    evidence = F.col("n_toxic") * F.ln(share / (rate or 1)) + F.when(others > 0, others * F.ln((1 - share) / (1 - rate or 1))).otherwise(0)
+    use = use.where("2 * n_toxic > n").where(share > rate).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+    chosen = use.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
     idf = {bytes(r.term): float(np.log((1 + n["all"]) / r.n)) + 1e-6 for r in chosen}
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
