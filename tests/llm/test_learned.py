@@ -76,3 +76,10 @@ def test_likelihood_prefers_text_in_order(spark):
 def test_word_hashes_ignore_position_and_case():
     words, offsets = pseudo_likelihood._words(["Ab cd", "x " + prose(1, 3) + " AB\tcd", None])
     assert list(words[:2]) == list(words[-2:]) and list(offsets) == [0, 2, 8, 8]
+
+
+def test_related_words_add_up():
+    # Made-up words that share only their beginning.
+    terms = toxicity._terms("Grumbold, grumbolix; grumboland grumbolet plain")
+    assert terms[b"grumbo*"] == terms[b"grumbo* 2"] == terms[b"grumbo* 4"] == 4
+    assert terms[b"plain"] == 1 and b"plain 2" not in terms and b"plain*" not in terms
