@@ -73,6 +73,17 @@ def test_likelihood_prefers_text_in_order(spark):
     assert pseudo_likelihood.score_likelihood(documents(spark, []), pseudo_likelihood.fit(documents(spark, []))).count() == 0
 
 
+def test_likelihood_counts_each_word_exactly(spark):
+    """Of 300,000 made-up words seen once, none gets the frequency of one of the 20 words seen 500 times."""
+    known = [f"known{i}" for i in range(20)]
+    texts = [(i, " ".join([f"r{i * 3000 + j}" for j in range(3000)] + known * 5)) for i in range(100)]
+    texts += [(1000 + i, f"common{i} " * 1000) for i in range(pseudo_likelihood.FREQUENT)]
+    model = pseudo_likelihood.fit(documents(spark, texts))
+    asked = documents(spark, [(i, f"r{i}") for i in range(300_000)] + [(10**6 + i, w) for i, w in enumerate(known)])
+    rows = pseudo_likelihood.score_likelihood(asked, model).select("doc_id", "per_word").collect()
+    assert max(r.per_word for r in rows if r.doc_id < 10**6) < min(r.per_word for r in rows if r.doc_id >= 10**6) - 2
+
+
 def test_word_hashes_ignore_position_and_case():
     words, offsets = pseudo_likelihood._words(["Ab cd", "x " + prose(1, 3) + " AB\tcd", None])
     assert list(words[:2]) == list(words[-2:]) and list(offsets) == [0, 2, 8, 8]
