@@ -76,7 +76,7 @@ def test_likelihood_prefers_text_in_order(spark):
 def test_likelihood_counts_each_word_exactly(spark):
     """Of 300,000 made-up words seen once, none gets the frequency of one of the 20 words seen 500 times."""
     known = [f"known{i}" for i in range(20)]
-    texts = [(i, " ".join([f"r{i * 3000 + j}" for j in range(3000)] + known * 5)) for i in range(100)]
+    texts = [(i, " ".join(["common0"] + [f"r{i * 3000 + j}" for j in range(3000)] + known * 5 + ["common0"])) for i in range(100)]
     texts += [(1000 + i, f"common{i} " * 1000) for i in range(pseudo_likelihood.FREQUENT)]
     model = pseudo_likelihood.fit(documents(spark, texts))
     asked = documents(spark, [(i, f"r{i}") for i in range(300_000)] + [(10**6 + i, w) for i, w in enumerate(known)])
@@ -84,6 +84,22 @@ def test_likelihood_counts_each_word_exactly(spark):
     assert max(r.per_word for r in rows if r.doc_id < 10**6) < min(r.per_word for r in rows if r.doc_id >= 10**6) - 2
 
 
+def test_likelihood_knows_the_place_of_less_frequent_words(spark):
+    """Each of 4,000 made-up words is followed by one of two others; shuffled texts have the same words."""
+    rng = random.Random(4)
+    def chain(n):
+        at, out = rng.randrange(4000), []
+        for _ in range(n):
+            out.append(f"u{at}")
+            at = (at * 7 + rng.choice((1, 2))) % 4000
+        return out
+    model = pseudo_likelihood.fit(documents(spark, [(i, " ".join(chain(400))) for i in range(200)]))
+    held = [chain(100) for _ in range(20)]
+    asked = [(i, " ".join(c)) for i, c in enumerate(held)] + [(100 + i, " ".join(rng.sample(c, 100))) for i, c in enumerate(held)]
+    got = {r.doc_id: r.per_word for r in pseudo_likelihood.score_likelihood(documents(spark, asked), model).collect()}
+    assert all(got[i] > got[100 + i] + 3 for i in range(20))
+
+
 def test_word_hashes_ignore_position_and_case():
     words, offsets = pseudo_likelihood._words(["Ab cd", "x " + prose(1, 3) + " AB\tcd", None])
     assert list(words[:2]) == list(words[-2:]) and list(offsets) == [0, 2, 8, 8]
