@@ -35,40 +35,37 @@ def pack(vectors: np.ndarray, shards: int) -> np.ndarray:
     return out
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Return one row per row of ``docs (doc_id, text)`` with its shard and its place in the shard.
-
-    ``size`` is the text's UTF-8 bytes plus one, and the shards' total sizes are nearly equal.  ``slot``
-    counts from 0 without gaps in each shard.  Equal texts share a shard unless their group is larger than a
-    sixteenth of one, and then it is split by doc_id.  A null text counts as an empty one.  Repeated rows
-    each get a slot of their own; null doc_ids are allowed.  Other columns of ``docs`` are ignored.
-    """
-    spark = docs.sparkSession
+def _measured(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """Measures of each row of ``docs (doc_id, text)``, and its ``kept`` columns as ``doc``."""
     text = F.coalesce("text", F.lit(""))
-    rows = store(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + 1).cast("bigint").alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.xxhash64(text).alias("text_group"),
-            F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("tokens"),
-            F.lit(1).cast("bigint").alias("rows"),
-        ),
-        "sizes",
+    return docs.select(
+        F.struct(*[docs[c] for c in kept]).alias("doc"),
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_group"),
+        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("tokens"),
+        F.lit(1).cast("bigint").alias("rows"),
     )
-    totals = rows.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MEASURES]).first()
-    sums = rows.groupBy("text_group").agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
+def _place(docs: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
+    """Measured ``docs`` with ``shard`` and ``slot``; ``sizes`` are the stored measures of the same rows."""
+    spark = docs.sparkSession
+    totals = sizes.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MEASURES]).first()
+    sums = sizes.groupBy("text_group").agg(*[F.sum(m).alias(m) for m in MEASURES])
     share = F.greatest(*[F.col(m) * (shards / max(totals[m], 1)) for m in MEASURES])
     # At most len(MEASURES) * shards / PIECE groups can be this large, so their list is safe to broadcast.
     large = sums.where(share > PIECE).select("text_group", F.ceil(share / PIECE).cast("int").alias("pieces"))
     large = F.broadcast(store(large, "large-groups"))
     piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces"))
-    rows = rows.join(large, "text_group", "left").select(
-        "doc_id", "size", "tokens", "rows", "text_crc32",
-        F.when(F.col("pieces").isNull(), F.pmod("text_group", F.lit(RANGES))).otherwise(F.col("text_group")).alias("part"),
-        F.coalesce(piece, F.lit(-1)).cast("int").alias("piece"),
-    )
-    units = rows.groupBy("part", "piece").agg(*[F.sum(m).alias(m) for m in MEASURES]).toPandas()
+    part = F.when(F.col("pieces").isNull(), F.pmod("text_group", F.lit(RANGES))).otherwise(F.col("text_group"))
+
+    def divided(rows: DataFrame) -> DataFrame:
+        rows = rows.join(large, "text_group", "left")
+        return rows.withColumns({"part": part, "piece": F.coalesce(piece, F.lit(-1)).cast("int")}).drop("text_group", "pieces")
+
+    units = divided(sizes).groupBy("part", "piece").agg(*[F.sum(m).alias(m) for m in MEASURES]).toPandas()
     units = units.sort_values(["part", "piece"], ignore_index=True)
     units["shard"] = pack(units[MEASURES].to_numpy(float), shards).astype("int32")
     units["first_slot"] = units.groupby("shard")["rows"].cumsum() - units["rows"]
@@ -76,13 +73,26 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         units[["part", "piece", "shard", "first_slot"]], "part bigint, piece int, shard int, first_slot bigint"
     )
     order = Window.partitionBy("part", "piece").orderBy("doc_id", "text_crc32", "size")
-    return rows.join(F.broadcast(placed), ["part", "piece"]).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-        (F.col("first_slot") + F.row_number().over(order) - 1).alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"), "tokens",
-    )
+    slot = F.col("first_slot") + F.row_number().over(order) - 1
+    return divided(docs).join(F.broadcast(placed), ["part", "piece"]).withColumn("slot", slot)
+
+
+def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Return every row of ``docs (doc_id, text)`` with all its columns, its ``shard`` and its ``slot`` there.
+
+    The shards' total sizes are nearly equal, where a text's size is its UTF-8 bytes plus one.  ``slot``
+    counts from 0 without gaps in each shard.  Equal texts share a shard unless their group is larger than a
+    sixteenth of one, and then it is split by doc_id.  A null text counts as an empty one.  Repeated rows
+    each get a slot of their own; null doc_ids are allowed.
+    """
+    rows = _measured(docs, docs.columns)
+    return _place(rows, store(rows.drop("doc"), "sizes"), shards).select("doc.*", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shards 0 to 7 of the whole ``documents`` table, of nearly equal size in bytes."""
-    return assign_shards(read_table(spark, data_dir, "documents"))
+    """Shards 0 to 7 of the whole ``documents`` table, of nearly equal size in bytes, with digests for the texts."""
+    sizes = store(_measured(read_table(spark, data_dir, "documents"), ["doc_id"]).drop("doc"), "sizes")
+    return _place(sizes, sizes, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "tokens",
+    )

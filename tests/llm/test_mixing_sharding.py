@@ -45,11 +45,15 @@ def test_mix_meets_targets(spark):
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     """A third of all rows are copies of one text, so their group has to be split."""
     texts = [(i, "the same text again" if i % 3 == 0 else prose(i, 5 + i % 80)) for i in range(3000)]
-    rows = assign_shards(documents(spark, texts + ODD[:6])).collect()
+    docs = documents(spark, texts + ODD[:6])
+    placed = assign_shards(docs)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert placed.select(docs.columns).exceptAll(docs).count() == 0
+    rows = placed.collect()
     assert len(rows) == len(texts) + 6
     sizes, slots = defaultdict(int), defaultdict(list)
     for r in rows:
-        sizes[r.shard] += r.size
+        sizes[r.shard] += len((r.text or "").encode()) + 1
         slots[r.shard].append(r.slot)
     assert set(sizes) == set(range(8))
     assert max(sizes.values()) < 1.02 * min(sizes.values())

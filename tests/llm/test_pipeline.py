@@ -17,3 +17,4 @@ def test_stages(spark, data_root):
     assert counts[0] > counts[1] > counts[2] > 600 and counts[3] > counts[2]
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, data)
     assert placed.select("shard", "slot").distinct().count() == counts[3]
+    assert placed.select(columns).exceptAll(docs).count() == 0 and placed.count() == counts[3]
