@@ -100,6 +100,14 @@ def test_likelihood_knows_the_place_of_less_frequent_words(spark):
     assert all(got[i] > got[100 + i] + 3 for i in range(20))
 
 
+def test_likelihood_network_learns_from_every_position(spark):
+    text = "red green blue " * 3
+    model = pseudo_likelihood.fit(documents(spark, [(1, text)]))
+    own, around = model.contexts(*pseudo_likelihood._words([text]))
+    logits = model._forward(*model.layers(model.weights), around)[1]
+    assert list(logits.argmax(axis=1)) == list(own)
+
+
 def test_word_hashes_ignore_position_and_case():
     words, offsets = pseudo_likelihood._words(["Ab cd", "x " + prose(1, 3) + " AB\tcd", None])
     assert list(words[:2]) == list(words[-2:]) and list(offsets) == [0, 2, 8, 8]
