@@ -11,7 +11,7 @@ import hashlib
 import itertools
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from cohortkit.session import read_table
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text after which a slab ends.
-SLAB = 32 << 20
+SLAB = 8 << 20
+#: Words tokenized and aligned at once.
+WORDS = 50_000
 
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 SLAB_SCHEMA = ("slab string, doc_id array<bigint>, " + "".join(f"{c} array<bigint>, " for c in FIGURES) +
@@ -76,7 +78,7 @@ class Aligner:
         self.names = [[b"%d%s" % (i, mark) for mark in marks for i in range(len(table))]
                       for table, marks in zip(self.bytes, ((b",", b"|"), (b",", b";")))]
 
-    def words(self, words: list[str]) -> dict:
+    def words(self, words: Sequence[str]) -> dict:
         """Tokens, groups and links of each word; ``exact`` is false where the tokens don't spell the word.
 
         Tokens never spell more bytes than the word has, so a text with such a word isn't spelt by its tokens.
@@ -119,11 +121,14 @@ class _Slab:
         self.size += len(text or "")
 
     def row(self, aligner: Aligner) -> pa.RecordBatch:
-        found = aligner.words(list(self.number))
+        parts = [aligner.words(words) for words in itertools.batched(self.number, WORDS)] or [aligner.words(())]
+        found = {c: np.concatenate([p[c] for p in parts]) for c in ("exact", "pair", *FIGURES)}
+        groups = list(itertools.chain.from_iterable(p["groups"] for p in parts))
+        del parts
         pairs, link_pair = np.unique(found["pair"], return_inverse=True)
         first, n_links = np.cumsum(found["n_links"]) - found["n_links"], found["n_links"]
         holders, seen = np.zeros(len(pairs), np.int32), np.empty(len(pairs), np.int64)
-        digests, groups = [], found["groups"]
+        digests = []
         for i, words in enumerate(self.words):
             if not len(words) or not found["exact"][words].all():
                 self.words[i] = words[:0]

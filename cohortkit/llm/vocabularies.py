@@ -22,7 +22,7 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: Below this character, all Unicode versions agree on letters, digits and white space.
 SETTLED = "Ԁ"
 #: Merged pre-tokens remembered by a worker, and the longest one remembered.
-REMEMBERED, LONGEST = 400_000, 40
+REMEMBERED, LONGEST = 150_000, 40
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
