@@ -51,10 +51,10 @@ def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
-    """(mean, population sd) of each column."""
+    """(mean, population sd) of each column over its values that are neither null nor NaN."""
     aggs = []
     for c in cols:
-        x = F.col(c).cast("double")
+        x = nan_to_null(F.col(c).cast("double"))
         aggs += [F.avg(x).alias(f"{c}__m"), F.stddev_pop(x).alias(f"{c}__s")]
     row = df.agg(*aggs).first()
     return {c: (row[f"{c}__m"], row[f"{c}__s"]) for c in cols}

@@ -26,6 +26,7 @@ from cohortkit.functions import (
     round_half_even,
 )
 from cohortkit.functions.risk import RISK_FACTOR_NAMES
+from cohortkit.session import cut_lineage
 
 
 def rate(label: Column | str = "label") -> Column:
@@ -108,14 +109,18 @@ AGE_EDGES = [20, 30, 40, 50, 60, 70, 80, 90]
 
 def bucket_crosstab(df: DataFrame, col: str = "Age", edges: Sequence[int] = AGE_EDGES) -> DataFrame:
     """(age_group, no_relapse, relapse) for every bucket in order, empty ones as 0."""
-    spark = df.sparkSession
-    labels = bucket_labels(edges)
     counts = (
         df.select(bucket_right_closed(col, edges).alias("age_group"), F.col(presets.LABEL).alias("r"))
         .where(F.col("age_group").isNotNull())
         .groupBy("age_group")
         .agg(F.count_if(F.col("r") == "No").alias("no_relapse"), F.count_if(F.col("r") == "Yes").alias("relapse"))
     )
+    return _all_buckets(counts, edges)
+
+
+def _all_buckets(counts: DataFrame, edges: Sequence[int]) -> DataFrame:
+    """Counts for every bucket in order, empty ones as 0."""
+    spark, labels = counts.sparkSession, bucket_labels(edges)
     buckets = spark.createDataFrame([(i, b) for i, b in enumerate(labels)], "pos int, age_group string")
     return (
         buckets.join(counts, "age_group", "left")
@@ -130,12 +135,15 @@ def rate_by_stage(df: DataFrame) -> DataFrame:
     """('Stage N', relapse_rate) in ascending stage order."""
     return (
         with_label(df).where(F.col("Tumor_Stage").isNotNull())
-        .groupBy("Tumor_Stage").agg(rate().alias("relapse_rate"))
-        .orderBy("Tumor_Stage")
-        .select(F.concat(F.lit("Stage "), F.col("Tumor_Stage").cast("string")).alias("stage"), "relapse_rate")
+        .groupBy(F.col("Tumor_Stage").alias("stage")).agg(rate().alias("relapse_rate")).transform(_named_stages)
     )
 
 
+def _named_stages(rates: DataFrame) -> DataFrame:
+    """Stage numbers in order, written as 'Stage N'."""
+    return rates.orderBy("stage").withColumn("stage", F.concat(F.lit("Stage "), F.col("stage").cast("string")))
+
+
 def treatment_impact(df: DataFrame, flags: Sequence[str] = presets.THERAPIES) -> DataFrame:
     """(treatment, with_treatment, without_treatment) for each flag, in one pass.
 
@@ -146,7 +154,11 @@ def treatment_impact(df: DataFrame, flags: Sequence[str] = presets.THERAPIES) ->
     for f in flags:
         aggs.append(rate(F.when(F.col(f) == "Yes", F.col("label"))).alias(f"{f}__with"))
         aggs.append(rate(F.when(F.col(f) == "No", F.col("label"))).alias(f"{f}__without"))
-    one = labelled.agg(*aggs)
+    return _arms_as_rows(labelled.agg(*aggs), flags)
+
+
+def _arms_as_rows(one: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """A row for each flag from one row with a column for each flag and arm."""
     rows = F.explode(F.array(*[
         F.struct(F.lit(i).alias("pos"), F.lit(f.replace("_", " ")).alias("treatment"),
                  F.col(f"{f}__with").alias("with_treatment"), F.col(f"{f}__without").alias("without_treatment"))
@@ -205,11 +217,49 @@ def risk_factor_prevalence(df: DataFrame, by: str = "Cancer_Type", out: str = "c
     )
 
 
+def dashboard_sections(df: DataFrame, evaluations: DataFrame) -> dict[str, DataFrame]:
+    """All cohort reports of the dashboard from one scan and one aggregation.
+
+    Every grouping the reports need is a grouping set of the same aggregation.
+    Its result, a few dozen rows, is stored, and each report picks its rows.
+    """
+    by = {"cancer_type": F.col("Cancer_Type"), "age_group": bucket_right_closed("Age", AGE_EDGES),
+          "stage": F.col("Tumor_Stage"), "level": F.col("Smoking_Alcohol_History")}
+    arms = {f"{f}__{arm}": F.when(F.col(f) == value, F.col("label")) for f in presets.THERAPIES
+            for arm, value in (("with", "Yes"), ("without", "No"))}
+    rows = with_label(df).select(
+        *[c.alias(n) for n, c in by.items()], *[c.alias(n) for n, c in arms.items()], "label", "Age",
+        F.col(presets.LABEL).alias("outcome"), F.col(presets.SOURCE_TAG).isin(presets.REAL_SOURCES).cast("double").alias("real"))
+    grouped = rows.groupingSets([*[[F.col(c)] for c in by], []], *by).agg(
+        F.grouping_id().alias("set"), F.count(F.lit(1)).alias("count"), rate().alias("relapse_rate"),
+        F.count_if(F.col("outcome") == "No").alias("no_relapse"), F.count_if(F.col("outcome") == "Yes").alias("relapse"),
+        F.avg("real").alias("real"), F.avg("Age").alias("age"), *[rate(c).alias(c) for c in arms])
+    grouped = cut_lineage(grouped.coalesce(1))
+
+    def of(name: str) -> DataFrame:
+        # The set's number has a bit for each column that is not grouped by, the first column's bit being the highest.
+        absent = sum(1 << (len(by) - 1 - i) for i, c in enumerate(by) if c != name)
+        return grouped.where(F.col("set") == absent)
+
+    types = of("cancer_type").where(F.col("cancer_type").isNotNull())
+    total = of("").crossJoin(types.agg(F.count(F.lit(1)).alias("cancer_types")))
+    return {
+        "relapse_by_cancer_type": types.select("cancer_type", "relapse_rate", "count").orderBy("cancer_type"),
+        "age_group_crosstab": _all_buckets(of("age_group").select("age_group", "no_relapse", "relapse"), AGE_EDGES),
+        "relapse_by_stage": _named_stages(of("stage").where(F.col("stage").isNotNull()).select("stage", "relapse_rate")),
+        "treatment_impact": _arms_as_rows(of(""), presets.THERAPIES),
+        "relapse_by_smoking": of("level").where(F.col("level").isin(presets.SMOKING_ORDER)).select("level", "relapse_rate")
+        .orderBy(ordered_position("level", presets.SMOKING_ORDER)),
+        "summary": _summary(total.select(F.col("count").alias("total_records"), F.col("relapse").alias("relapse_count"),
+                                         "cancer_types", F.col("real").alias("_real"), F.col("age").alias("_age")), evaluations),
+    }
+
+
 # ---- model reports -------------------------------------------------------------------------
 
 def winners(evaluations: DataFrame, metric: str = "recall", order: Sequence[str] = presets.FAMILY_ORDER) -> DataFrame:
-    """(run_id, best_model, best_recall, family_count): highest metric, ties to the earlier family."""
-    key = F.struct((-F.col(metric)).alias("m"), family_rank("model", order).alias("f"), F.col("model").alias("n"))
+    """(run_id, best_model, best_recall, family_count): highest metric, ties to the earlier family; a null is lowest."""
+    key = F.struct(F.col(metric).isNull().alias("missing"), (-F.col(metric)).alias("m"), family_rank("model", order).alias("f"), F.col("model").alias("n"))
     return evaluations.groupBy("run_id").agg(
         F.min_by("model", key).alias("best_model"),
         F.min_by(metric, key).alias("best_recall"),
@@ -294,7 +344,6 @@ def model_info(evaluations: DataFrame, weights: DataFrame, k: int = 20,
 def cohort_summary(cohort: DataFrame, evaluations: DataFrame,
                    real_sources: Sequence[str] = presets.REAL_SOURCES) -> DataFrame:
     """One row of headline figures; the best model comes from the latest run."""
-    spark: SparkSession = cohort.sparkSession
     stats = cohort.agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.col(presets.LABEL) == "Yes").alias("relapse_count"),
@@ -302,6 +351,12 @@ def cohort_summary(cohort: DataFrame, evaluations: DataFrame,
         F.avg(F.col(presets.SOURCE_TAG).isin(list(real_sources)).cast("double")).alias("_real"),
         F.avg("Age").alias("_age"),
     )
+    return _summary(stats, evaluations)
+
+
+def _summary(stats: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """Finish the cohort's figures and add the best model."""
+    spark: SparkSession = stats.sparkSession
     best = latest_winner(evaluations).select("best_model")
     unknown = spark.createDataFrame([("Unknown",)], "best_model string")
     best_or_unknown = best.unionByName(unknown).agg(

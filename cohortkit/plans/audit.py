@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from cohortkit import presets
 from cohortkit.functions import bucket_right_closed, nan_to_null
 from cohortkit.operators.metrics import safe_div
 from cohortkit.operators.reports import AGE_EDGES
-from cohortkit.plans.evaluation import KEYS, holdout_rows
+from cohortkit.plans.evaluation import KEYS, evaluation_records, holdout_rows
 from cohortkit.session import read_table
 
 # The doubles nearest to 0.05, 0.10, ..., 0.95.
@@ -100,3 +102,39 @@ def cohort_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.join(whole, "feature").join(of_run, ["run_id", "feature", "level"], "left").select(
         "run_id", "feature", "level", F.coalesce("run_value", absent).alias("run_value"), "cohort_value",
     ).withColumn("shift", F.col("run_value") - F.col("cohort_value"))
+
+
+def _even_split_odds(a: int, b: int) -> float:
+    """Probability that ``a + b`` tosses of a fair coin split at least as unevenly as ``a`` and ``b``."""
+    n, few = a + b, min(a, b)
+    if a == b:
+        return 1.0
+    largest = math.exp(math.lgamma(n + 1) - math.lgamma(few + 1) - math.lgamma(n - few + 1) - n * math.log(2))
+    term = total = 1.0
+    for i in range(few, 0, -1):  # less even splits, until they add nothing
+        term *= i / (n - i + 1)
+        total += term
+        if term < total * 1e-17:
+            break
+    return min(1.0, 2 * largest * total)
+
+
+def winner_lead_by_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a run's winner finds more relapses than each other model, or may lead by chance.
+
+    Both models are compared on the relapsed records that both scored; only
+    records on which they disagree say which one is better.
+    """
+    rows = holdout_rows(spark, data_dir)
+    best = evaluation_records(spark, data_dir).where("is_best").select("run_id", F.col("model").alias("winner"))
+    models = rows.select("run_id", "model").distinct().join(best, "run_id").where(F.col("model") != F.col("winner"))
+    found = rows.where("actual = 1").select("run_id", "model", "record_id", (F.col("predicted") == 1).alias("found")).distinct()
+    won = found.join(F.broadcast(best), "run_id").where(F.col("model") == F.col("winner")).select(
+        "run_id", "record_id", F.col("found").alias("won"))
+    own, other = F.col("won") & ~F.col("found"), ~F.col("won") & F.col("found")
+    counts = found.join(won, ["run_id", "record_id"]).groupBy("run_id", "model").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(own).alias("only_winner"), F.count_if(other).alias("only_other"))
+    odds = F.udf(lambda a, b: _even_split_odds(a, b), "double")  # a few rows per run
+    return models.join(counts, ["run_id", "model"], "left").na.fill(0).select(
+        "run_id", "winner", F.col("model").alias("other_model"), "compared", "only_winner", "only_other",
+        odds("only_winner", "only_other").alias("p_value"))

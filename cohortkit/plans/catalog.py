@@ -45,6 +45,8 @@ def jobs() -> dict[str, Job]:
         "harmonise_cell_measures": cohort.harmonise_cell_measures,
         "harmonise_thyroid_records": cohort.harmonise_thyroid_records,
         "union_sources": cohort.union_sources,
+        "cohort_value_origins": cohort.cohort_value_origins,
+        "relapse_free_curve": cohort.relapse_free_curve,
         "build_cohort": cohort.build_cohort,
         "value_counts": dashboard.value_counts,
         "relapse_rate_by_cancer_type": dashboard.relapse_rate_by_cancer_type,
@@ -76,6 +78,7 @@ def jobs() -> dict[str, Job]:
         "threshold_sweep": audit.threshold_sweep,
         "recall_by_patient_group": audit.recall_by_patient_group,
         "cohort_drift_by_run": audit.cohort_drift_by_run,
+        "winner_lead_by_chance": audit.winner_lead_by_chance,
         "coerce_request_numbers": requests.coerce_request_numbers,
         "validate_requests": requests.validate_requests,
         "check_surgery_for_type": requests.check_surgery_for_type,
@@ -105,6 +108,7 @@ def jobs() -> dict[str, Job]:
         "score_cohort": training.score_cohort,
         "scored_risk_mix_by_cancer_type": training.scored_risk_mix_by_cancer_type,
         "save_and_load_model": training.save_and_load_model,
+        "publish_model_versions": training.publish_model_versions,
         "score_requests": scoring.score_requests,
         "score_request_stream": request_streams.score_request_stream,
         "request_rejects_hourly_stream": request_streams.request_rejects_hourly_stream,

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import presets
+from cohortkit.functions import strip, threshold_band
 from cohortkit.operators import harmonise as H
+from cohortkit.operators import origins as O
+from cohortkit.operators.followup import event_free_curve
 from cohortkit.operators.generate import generate_presets
 from cohortkit.session import output_path, read_table, table_path
 
@@ -39,6 +42,22 @@ def harmonised_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     }
 
 
+def cohort_value_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each cohort column every real source measures, and how many are filled in."""
+    breast, cells, thyroid = (read_table(spark, data_dir, n) for n in ["breast_bands", "cell_measures", "thyroid_records"])
+    return (O.breast_band_origins().count(breast, "breast_bands")
+            .union(O.cell_measure_origins().count(cells, "cell_measures"))
+            .union(O.thyroid_record_origins(thyroid).count(thyroid, "thyroid_records")))
+
+
+def relapse_free_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of patients that stays relapse-free month by month, per tumour grade."""
+    grade = threshold_band("worst_radius", [(20, 3), (15, 2)], 1).cast("int")
+    rows = read_table(spark, data_dir, "cell_measures").select(grade.alias("grade"), F.col("time").alias("months"), "outcome")
+    curve = event_free_curve(rows, "grade", "months", F.coalesce(strip("outcome") == "R", F.lit(False)))
+    return curve.select("grade", "months", "at_risk", F.col("events").alias("relapsed"), F.col("event_free").alias("relapse_free"))
+
+
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three harmonised sources tagged and appended, BMI clipped; written as the cohort table."""
     cohort = H.union_sources(harmonised_sources(spark, data_dir))

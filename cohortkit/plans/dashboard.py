@@ -83,25 +83,18 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard bundle as one table of (section, position, payload as JSON).
 
     Sections: rates by type, age crosstab, rates by stage, treatment impact,
-    rates by smoking, model comparison, top features and the summary.  The
-    cohort scan is shared: each section reads only the columns it needs and
-    Catalyst prunes the Parquet read accordingly.
+    rates by smoking, model comparison, top features and the summary.  All
+    sections on the cohort come from one scan of it.
     """
     from pyspark.sql import functions as F
     from pyspark.sql import Window
 
     from cohortkit.plans import evaluation as E
 
-    sections = {
-        "relapse_by_cancer_type": relapse_rate_by_cancer_type(spark, data_dir),
-        "age_group_crosstab": age_group_crosstab(spark, data_dir),
-        "relapse_by_stage": relapse_rate_by_stage(spark, data_dir),
-        "treatment_impact": treatment_impact(spark, data_dir),
-        "relapse_by_smoking": relapse_rate_by_smoking(spark, data_dir),
-        "model_comparison": E.model_comparison(spark, data_dir),
-        "top_features": E.top_features(spark, data_dir),
-        "summary": cohort_summary(spark, data_dir),
-    }
+    sections = R.dashboard_sections(cohort(spark, data_dir), read_table(spark, data_dir, "model_evaluations"))
+    summary = sections.pop("summary")
+    sections |= {"model_comparison": E.model_comparison(spark, data_dir), "top_features": E.top_features(spark, data_dir),
+                 "summary": summary}
     out = None
     for i, (name, df) in enumerate(sections.items()):
         # Sections are small and already sorted; the position keeps that order.

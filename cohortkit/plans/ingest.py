@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from cohortkit import presets
 from cohortkit.operators.reports import profile_source
 from cohortkit.session import output_path, read_table, table_path
+from cohortkit.sources.landing import land_once
 from cohortkit.sources.reports import read_json_report, write_json_report
-from cohortkit.sources.tables import land_once, null_nan_doubles, null_token_strings, read_csv, read_optional, write_csv
+from cohortkit.sources.tables import null_nan_doubles, null_token_strings, read_csv, read_optional, write_csv
 
 SOURCES = ["breast_bands", "cell_measures", "thyroid_records"]
 

@@ -3,20 +3,22 @@
 ``train_and_evaluate`` is the full job: exact stratified split, encoder fitted
 on training rows, SMOTE inside each training fold, cross-validated search per
 family, refit on all (oversampled) training rows, holdout evaluation, and one
-persisted ``PipelineModel`` (encoder + winning classifier) with its report and
-importances.  Its artifacts live in the workspace, keyed by the cohort's
-location, and the scoring jobs load them (training first when absent).
+persisted ``PipelineModel`` (encoder + winning classifier) published with its
+report and importances as one version.  Versions live in the workspace, keyed by
+the cohort's location, and the scoring jobs load the newest (training first when
+there is none), so a model is never read with the figures of another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from types import MappingProxyType
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,15 +27,18 @@ from cohortkit.functions import prediction_label, risk_level, round_half_even
 from cohortkit.operators import metrics as M
 from cohortkit.operators import models as MD
 from cohortkit.operators.sampling import stratified_folds
+from cohortkit.operators.scoring import model_stats
 from cohortkit.operators.smote import fold_neighbour_lists, smote
 from cohortkit.plans.features import fit_encoder, labelled_cohort, split_cohort
 from cohortkit.session import cut_lineage, output_path, read_table, table_path
 from cohortkit.sources.reports import read_json_report, write_json_report
-from cohortkit.sources.tables import path_exists
+from cohortkit.sources.versions import current, publish, versions
 
-# Candidates per family: the family's default point plus draws from its grid.  Logistic fits are quick; every
-# further candidate of a tree family costs five fits of at least a hundred trees.
+# Settings per family besides the number of trees: the family's default point plus draws from its grid.  Logistic fits
+# are quick; every further setting of a tree family costs five fits of at least a hundred trees.
 SEARCH_CANDIDATES = {"Logistic Regression": 4, "Random Forest": 1, "Gradient Boosting": 1, "Regularized Boosting": 1}
+# Tree counts tried with each setting; one fit of the largest serves all of them.
+TREE_COUNTS = (100, 200)
 FOLDS = 5
 # Fits of one family submitted concurrently from driver threads.
 FIT_THREADS = 4
@@ -124,12 +129,15 @@ def smote_bucketed_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return smote(_train_rows(encoded), exact=False)
 
 
-def candidates(family: str, n_iter: int, seed: int = presets.SEED) -> list[dict]:
-    """The family's default point first, then distinct draws from its grid, ``n_iter`` in all."""
+def candidates(family: str, n_iter: int, seed: int = presets.SEED, trees: Sequence[int] = TREE_COUNTS) -> list[dict]:
+    """The family's default point and distinct draws from its grid, ``n_iter`` in all, each with every count in ``trees``."""
     default = dict(presets.DEFAULT_PARAMS[family])
-    drawn = [c for c in MD.sample_candidates(presets.SEARCH_SPACES[family], max(n_iter, 1) + 1, seed)
-             if c != default]
-    return ([default] + drawn)[:max(n_iter, 1)]
+    space = {k: v if k != "n_estimators" else [default[k]] for k, v in presets.SEARCH_SPACES[family].items()}
+    drawn = [c for c in MD.sample_candidates(space, max(n_iter, 1) + 1, seed) if c != default]
+    points = ([default] + drawn)[:max(n_iter, 1)]
+    if "n_estimators" not in default:
+        return points
+    return [dict(p, n_estimators=n) for p in points for n in trees]
 
 
 def _resampled_folds(folds: DataFrame, seed: int) -> dict[int | None, DataFrame]:
@@ -162,10 +170,10 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 30, seed: in
     folds = cut_lineage(stratified_folds(train, "label", "record_id", FOLDS, seed))
     resampled = _resampled_folds(folds, seed)
     full = resampled[None]
-    trials = []
+    trials, scratch = [], _artifact(spark, data_dir, "ensembles")
     for family in families:
         cands = MD.sample_candidates(presets.SEARCH_SPACES[family], n_iter, seed)
-        results = MD.cross_validate(family, cands, folds, resampled, n_features, FOLDS, seed, threads=FIT_THREADS)
+        results = MD.cross_validate(family, cands, folds, resampled, n_features, scratch, FOLDS, seed, threads=FIT_THREADS)
         best = next(r for r in results if r["rank"] == 1)
         model = MD.fit(family, best["params"], full, n_features, seed)
         model.write().overwrite().save(_artifact(spark, data_dir, f"search-{family.replace(' ', '_')}"))
@@ -207,7 +215,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str,
 
     def tune(family: str):
         trials = MD.cross_validate(family, candidates(family, n_iter[family], seed), folds, resampled, len(names),
-                                   FOLDS, seed, threads=FIT_THREADS)
+                                   _artifact(spark, data_dir, "ensembles"), FOLDS, seed, threads=FIT_THREADS)
         best = next(r for r in trials if r["rank"] == 1)
         model = MD.fit(family, best["params"], full, len(names), seed)
         return family, best, model, _holdout_metrics(MD.score(model, test))
@@ -225,12 +233,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str,
         ))
     report = spark.createDataFrame(rows, RESULT_SCHEMA)
     family, _, model, _ = results[winner]
-    PipelineModel(stages=[encoder, model]).write().overwrite().save(_artifact(spark, data_dir, "relapse_model"))
-    write_json_report(report, _artifact(spark, data_dir, "evaluation_report"))
-    ranked = sorted(MD.importances(model, names), key=lambda x: (-x[2], x[0]))[:20]
-    top = spark.createDataFrame([(i + 1, n, v) for i, (_, n, v) in enumerate(ranked)], IMPORTANCE_SCHEMA)
-    top = top.select("rank", "feature", round_half_even("importance", 4).alias("importance"))
-    write_json_report(top, _artifact(spark, data_dir, "feature_importances"))
+    publish_model(spark, _artifact(spark, data_dir, "relapse_model"), PipelineModel(stages=[encoder, model]), report)
     return report
 
 
@@ -241,19 +244,82 @@ def _r4(x: float | None) -> float | None:
     return round(x * 10_000) / 10_000
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved encoder + winner, training it first when no artifact exists."""
-    path = _artifact(spark, data_dir, "relapse_model")
-    if not path_exists(spark, path + "/metadata"):
+def publish_model(spark: SparkSession, store: str, model: PipelineModel, report: DataFrame, top: int = 20) -> int:
+    """Publish a fitted encoder and classifier, its evaluation report and its ``top`` importances as one version."""
+    encoder, classifier = model.stages
+    ranked = sorted(MD.importances(classifier, encoder.feature_names()), key=lambda x: (-x[2], x[0]))[:top]
+    importances = spark.createDataFrame([(i + 1, n, v) for i, (_, n, v) in enumerate(ranked)], IMPORTANCE_SCHEMA)
+
+    def write(folder: str) -> None:
+        model.write().save(f"{folder}/model")
+        write_json_report(report, f"{folder}/evaluation_report")
+        write_json_report(importances.withColumn("importance", round_half_even("importance", 4)),
+                          f"{folder}/feature_importances")
+
+    return publish(spark, store, write)
+
+
+def trained_version(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the newest published model of the cohort, trained first when there is none."""
+    store = _artifact(spark, data_dir, "relapse_model")
+    if current(spark, store) is None:
         train_and_evaluate(spark, data_dir)
-    return PipelineModel.load(path)
+    return current(spark, store)
+
+
+def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved encoder + winner."""
+    return PipelineModel.load(f"{trained_version(spark, data_dir)}/model")
+
+
+def model_with_stats(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, Column]:
+    """The saved encoder + winner and the figures that its own training reported."""
+    folder = trained_version(spark, data_dir)
+    report = read_json_report(spark, f"{folder}/evaluation_report", RESULT_SCHEMA)
+    return PipelineModel.load(f"{folder}/model"), model_stats(report.where("is_best"))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner's 20 most important encoded features, rank 1 to 20."""
-    trained_model(spark, data_dir)
-    return read_json_report(spark, _artifact(spark, data_dir, "feature_importances"),
-                            IMPORTANCE_SCHEMA).orderBy("rank")
+    folder = trained_version(spark, data_dir)
+    return read_json_report(spark, f"{folder}/feature_importances", IMPORTANCE_SCHEMA).orderBy("rank")
+
+
+def publish_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four families' default models to a new store and compare each version with its own report.
+
+    Every version is read back from the store: its reported recall and ROC AUC
+    beside those of the reloaded model on the same test rows, its most
+    important feature, and whether readers get it by default.
+    """
+    encoded, encoder = prepared(spark, data_dir)
+    train, test, n_features = _train_rows(encoded), _test_rows(encoded), len(encoder.feature_names())
+    store = _artifact(spark, data_dir, f"published-{uuid.uuid4().hex}")
+
+    def fit(family: str):
+        model = MD.fit(family, presets.DEFAULT_PARAMS[family], train, n_features)
+        return family, model, _holdout_metrics(MD.score(model, test))
+
+    fields = "family string, recall double, roc_auc double"
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+        for family, model, h in pool.map(fit, presets.TRAINED_FAMILIES):
+            report = spark.createDataFrame([(family, h["recall"], h["roc_auc"])], fields)
+            publish_model(spark, store, PipelineModel(stages=[encoder, model]), report)
+
+    published = versions(spark, store)
+    raw_test = cut_lineage(split_cohort(spark, data_dir).where(F.col("split") == "test"))
+
+    def read_back(item: tuple[int, str]):
+        number, folder = item
+        report = read_json_report(spark, f"{folder}/evaluation_report", T.StructType.fromDDL(fields)).first()
+        h = _holdout_metrics(MD.score(PipelineModel.load(f"{folder}/model"), raw_test))
+        top = read_json_report(spark, f"{folder}/feature_importances", IMPORTANCE_SCHEMA).where("rank = 1").first()
+        return (number, report.family, report.recall, h["recall"], report.roc_auc, h["roc_auc"], top.feature,
+                number == max(published))
+
+    return spark.createDataFrame([read_back(v) for v in published.items()], (
+        "version int, family string, reported_recall double, measured_recall double, reported_roc_auc double, "
+        "measured_roc_auc double, top_feature string, is_current boolean"))
 
 
 def scored_with(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Table sources and sinks: optional sources, idempotent landing, delimited text."""
+"""Table sources and sinks: optional sources and delimited text."""
 
 from __future__ import annotations
 
@@ -67,22 +67,6 @@ def null_nan_doubles(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def land_once(df: DataFrame, path: str, count_by: str | None = None) -> DataFrame:
-    """Land ``df`` as Parquet at ``path`` unless a landed table is already there.
-
-    Returns the landed rows.  When the table exists it is neither rewritten nor
-    converted again (``mode('ignore')``), so a rerun is idempotent.  The row
-    count and the counts per ``count_by`` value are logged and written next to
-    the table as a small JSON report.
-    """
-    spark = df.sparkSession
-    df.write.mode("ignore").parquet(path)
-    landed = spark.read.parquet(path)
-    if count_by is not None:
-        report_counts(landed, path, count_by)
-    return landed
-
-
 def report_counts(table: DataFrame, path: str, count_by: str) -> None:
     """Log the row count and the counts per ``count_by`` value of the table at ``path``, and write them beside it."""
     counts = table.groupBy(F.col(count_by).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))

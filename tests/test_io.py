@@ -8,8 +8,9 @@ from cohortkit import presets
 from cohortkit.functions.bands import range_midpoint_int
 from cohortkit.plans import ingest
 from cohortkit.session import output_path
+from cohortkit.sources.landing import land_once
 from cohortkit.sources.reports import read_json_report, write_json_report
-from cohortkit.sources.tables import land_once, read_csv, read_optional, write_csv
+from cohortkit.sources.tables import read_csv, read_optional, write_csv
 
 
 def test_missing_source_is_empty_with_schema(spark, tmp_path):
