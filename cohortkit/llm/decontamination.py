@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.storage import store
+from cohortkit.llm.storage import row_key, store, whole
 from cohortkit.session import read_table
 
 #: Consecutive words of an item that count as its reuse; a shorter item counts as a whole.
@@ -42,14 +42,10 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ``doc`` is a hash of doc_id and text, so rows that share a doc_id but not a text stay apart.
     """
     vocabulary = store(vocabulary.select("word").distinct(), "vocabulary")
-    words = docs.select(_key().alias("doc"), F.posexplode(_pieces(F.col("text"))).alias("position", "word"))
+    words = docs.select(row_key().alias("doc"), F.posexplode(_pieces(F.col("text"))).alias("position", "word"))
     return store(words.join(vocabulary, "word"), "postings")
 
 
-def _key() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
 def phrase_matches(postings: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Return ``(doc, item_id, first, last)``: stretches of a document that hold whole windows of an item."""
     counts = postings.groupBy("word").agg(F.count("*").alias("n_postings"))
@@ -120,7 +116,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     names = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
     found = hits.join(matches.groupBy("doc").agg(names.alias("items")), "doc")
     rows = docs.select(
-        "doc_id", _key().alias("doc"), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("n_words")
+        "doc_id", row_key().alias("doc"), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("n_words")
     )
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("bigint")
     items_found = F.coalesce("items", F.array().cast("array<string>"))
@@ -137,5 +133,6 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no passage of ``benchmark``, with all their columns."""
-    found = find_contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(store(found, "contaminated-ids"), "doc_id", "left_anti").select(docs.columns)
+    items = store(_items(benchmark), "items")
+    found = store(phrase_matches(build_index(docs, items), items).select(F.col("doc").alias("row")).distinct(), "contaminated-rows")
+    return docs.select(whole(docs), row_key().alias("row")).join(found, "row", "left_anti").select("doc.*")

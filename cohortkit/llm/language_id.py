@@ -7,7 +7,6 @@ labelled windows.  A text's windows, all of them, vote with their mean log-proba
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +27,6 @@ STEPS, BATCH, RATE = 900, 256, 0.01
 SLAB = 2048
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 def _windows(text: bytes) -> np.ndarray:
     """The bytes of a text in rows of WINDOW, the last one filled with spaces."""
     rows = max(1, -(-len(text) // WINDOW))
@@ -105,7 +101,7 @@ class ByteNetwork:
         scores = np.add.reduceat(scores, starts) / np.array([[len(r)] for r in rows])
         share = np.exp(scores - scores.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts])
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts])
         names = [self.languages[i] if k else UNDETERMINED for i, k in zip(share.argmax(axis=1), known)]
         return names, np.where(known, share.max(axis=1), 0.0).astype(float)
 
@@ -122,11 +118,14 @@ def _example_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def fit(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> ByteNetwork | None:
-    """Train on ``docs (text, lang)``; rows without either are skipped.  None if there is nothing to learn."""
+    """Train on ``docs (text, lang)``; rows without either are skipped and copies count once.
+
+    None if there is nothing to learn.
+    """
     known = docs.select("text", "lang").where("lang is not null and text is not null and text != ''")
     share = min(1.0, max_examples / max(known.count(), 1))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = known.where(drawn).mapInArrow(_example_windows, "lang string, window binary").toArrow()
+    rows = known.where(drawn).distinct().mapInArrow(_example_windows, "lang string, window binary").toArrow()
     rows = rows.sort_by([("lang", "ascending"), ("window", "ascending")])
     if not rows.num_rows:
         return None

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.storage import store
+from cohortkit.llm.storage import store, whole
 from cohortkit.session import read_table
 
 #: Weights of the sources in order of their names, repeating.
@@ -121,8 +121,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs``, with all its columns, as often as the mix takes it."""
     thresholds = source_thresholds(store(_draws(docs.select("doc_id", "text", "source")).drop("text"), "draws"))
-    rows = _with_copies(_draws(docs), thresholds).where("mix_copies > 0")
-    return rows.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(docs.columns)
+    rows = _with_copies(_draws(docs.select(whole(docs), "doc_id", "text", "source")), thresholds).where("mix_copies > 0")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("doc.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.components import components
 from cohortkit.llm.shingles import mix, shingle_sets, slabs
-from cohortkit.llm.storage import store
+from cohortkit.llm.storage import row_key, store, whole
 from cohortkit.session import read_table
 
 WIDTH = 5
@@ -97,6 +97,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = dict(zip(full, range(len(full))))
             yield pa.RecordBatch.from_arrays(
                 [
+                    batch.column("row")[start:end],
                     batch.column("doc_id")[start:end],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(
@@ -105,7 +106,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([bands[at[i]].view(np.int64) if i in at else None for i in range(len(sets))], pa.list_(pa.int64())),
                     pa.array([bits[at[i]].tobytes() if i in at else None for i in range(len(sets))], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "node", "bands", "sketch"],
+                names=["row", "doc_id", "n_shingles", "node", "bands", "sketch"],
             )
 
 
@@ -182,8 +183,8 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame
     """Confirm candidate pairs ``(src, dst)`` on full sets; only texts that occur in a pair are read again."""
     pairs = store(pairs.distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    first = nodes.join(wanted, "node").select("node", F.col("first_id").alias("doc_id"))
-    texts = docs.join(first, "doc_id").select("node", "text")
+    first = nodes.join(wanted, "node").select("node", F.col("first_row").alias("row"))
+    texts = docs.join(first, "row").select("node", "text")
     sets = texts.mapInArrow(_sets, "node bigint, shingles binary")
     sets = store(sets.dropDuplicates(["node"]), "shingles")
     both = pairs.join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("a_shingles")), "src").join(
@@ -202,15 +203,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id with the same text are one document and share their flags.  A row without a
     doc_id is kept unless a document with one is linked to it.  An empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "text")
+    return _grouped(docs).drop("row")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The result of :func:`near_duplicates` with each row's key as ``row``."""
+    docs = docs.select(row_key().alias("row"), "doc_id", "text")
     signed = store(
-        docs.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>, sketch binary"),
+        docs.mapInArrow(_sign, "row bigint, doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>, sketch binary"),
         "signatures",
     )
     nodes = store(
         signed.where("node is not null")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("first_id"), F.min("row").alias("first_row"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "nodes",
     )
     banded = nodes.select("node", F.posexplode("bands").alias("band", "value"))
@@ -235,10 +241,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     least_id = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labelled = labelled.join(least_id, "component").select("node", "component_id")
-    out = signed.select("doc_id", "n_shingles", "node").join(labelled, "node", "left")
+    out = signed.select("row", "doc_id", "n_shingles", "node").join(labelled, "node", "left")
     component_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
+        "row", "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
     )
 
 
@@ -249,6 +255,5 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns."""
-    groups = near_duplicates(docs)
-    dropped = store(groups.where("not kept").select("doc_id").distinct(), "near-duplicate-ids")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = store(_grouped(docs).where("not kept").select("row").distinct(), "near-duplicate-rows")
+    return docs.select(whole(docs), row_key().alias("row")).join(dropped, "row", "left_anti").select("doc.*")

@@ -83,9 +83,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     The shards' total sizes are nearly equal, where a text's size is its UTF-8 bytes plus one.  ``slot``
     counts from 0 without gaps in each shard.  Equal texts share a shard unless their group is larger than a
     sixteenth of one, and then it is split by doc_id.  A null text counts as an empty one.  Repeated rows
-    each get a slot of their own; null doc_ids are allowed.
+    each get a slot of their own; null doc_ids are allowed.  Columns named ``shard`` or ``slot`` are replaced.
     """
-    rows = _measured(docs, docs.columns)
+    rows = _measured(docs, [c for c in docs.columns if c not in ("shard", "slot")])
     return _place(rows, store(rows.drop("doc"), "sizes"), shards).select("doc.*", "shard", "slot")
 
 

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit.session import workspace
 
 
+def row_key() -> Column:
+    """Identifies a row of ``(doc_id, text)``, whether its id is null, repeated or neither."""
+    return F.xxhash64("doc_id", "text")
+
+
+def whole(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one, named ``doc``, so that no column a job adds meets one of the same name."""
+    return F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared workspace and return a plan that starts from the files.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.storage import store
+from cohortkit.llm.storage import store, whole
 from cohortkit.session import read_table
 
 #: Labelled documents that the index is fitted on, at most (about: they are drawn by hash), and its terms.
@@ -209,8 +209,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not predicted toxic, with all their columns."""
-    scored = with_toxicity(docs, fit(docs, labels.where(~_held_out())))
-    return scored.where(F.col("toxicity.score") < TOXIC_SCORE).select(docs.columns)
+    scored = with_toxicity(docs.select(whole(docs), "text"), fit(docs, labels.where(~_held_out())))
+    return scored.where(F.col("toxicity.score") < TOXIC_SCORE).select("doc.*")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
