@@ -1,10 +1,10 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Labelled documents become TF-IDF vectors over the terms that set toxic examples apart.  A text is compared
-with them by exact cosine through an inverted index whose postings are kept in blocks with their largest
-weight: blocks are scored from the highest possible similarity down, and the search ends when no block left
-can reach the nearest examples found.  The neighbours vote by similarity, the votes are calibrated on the
-examples themselves, each scored without itself, and the nearest examples are returned as evidence.
+Labelled documents become TF-IDF vectors over all their words; terms that set toxic examples apart weigh more.
+A text is compared with them by exact cosine through an inverted index whose postings are kept in blocks with
+their largest weight: blocks are scored from the highest possible similarity down, and the search ends when no
+block left can reach the nearest examples found.  The neighbours vote by similarity, the votes are calibrated on
+the examples themselves, each scored without itself, and the nearest examples are returned as evidence.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from cohortkit.llm.storage import store, whole
 from cohortkit.session import read_table
 
-#: Labelled documents that the index is fitted on, at most (about: they are drawn by hash), and its terms.
-MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
-#: A term is used when most examples that have it are toxic, and when chance would gather so many toxic ones
-#: with a probability of at most exp(-MIN_EVIDENCE).
+#: Labelled documents that the index is fitted on, at most (about: they are drawn by hash).
+MAX_EXAMPLES = 4_000
+#: A term is telling when most examples that have it are toxic, and when chance would gather so many toxic ones
+#: with a probability of at most exp(-MIN_EVIDENCE).  It weighs TELLING times as much as its frequency alone gives.
 MIN_EVIDENCE = 9.0
+TELLING = 1000.0
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 1024
 TOXIC_SCORE = 0.7
 #: Words longer than these also count by so many first bytes, so related words support each other.
 STEMS = (5, 6, 7)
@@ -41,15 +41,13 @@ _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 3
 
 def _terms(text: str | bytes | None) -> dict[bytes, int]:
     """Occurrences of each word and word beginning, also under the numbers of REPEATS that they reach."""
-    counts: dict[bytes, int] = {}
     words = Counter((text.encode() if isinstance(text, str) else text or b"").translate(_FOLD).split())
-    for word, n in words.items():
-        counts[word] = n
-        for length in STEMS:
-            if len(word) <= length:
-                break
-            stem = word[:length] + b"*"
-            counts[stem] = counts.get(stem, 0) + n
+    counts = dict(words)
+    for length in STEMS:
+        for word, n in words.items():
+            if len(word) > length:
+                stem = word[:length] + b"*"
+                counts[stem] = counts.get(stem, 0) + n
     repeated = [(term, n) for term, n in counts.items() if n >= REPEATS[0]]
     return counts | {b"%s %d" % (term, least): n for term, n in repeated for least in REPEATS if n >= least}
 
@@ -74,36 +72,36 @@ class ExampleIndex:
         term = np.concatenate([np.zeros(0, int), *[vectors[i][0] for i in known]])
         weight = np.concatenate([np.zeros(0), *[vectors[i][1] for i in known]])
         example = np.repeat(np.arange(len(known)), [len(vectors[i][0]) for i in known])
-        block = example // BLOCK
-        n_blocks = len(known) // BLOCK + 1
-        #: Largest weight of each term in each block, and the postings block by block.
-        self.top = np.zeros((len(idf), n_blocks))
-        np.maximum.at(self.top, (term, block), weight)
-        order = np.lexsort((term, block))
-        cuts = np.searchsorted(block[order], np.arange(1, n_blocks))
-        self.postings = [tuple(x) for x in zip(*(np.split(x[order], cuts) for x in (term, example % BLOCK, weight)))]
+        shape = len(known) // BLOCK + 1, len(idf)
+        #: Largest weight of each term in each block, and where its postings start and end there.
+        self.top = np.zeros(shape)
+        np.maximum.at(self.top, (example // BLOCK, term), weight)
+        order = np.lexsort((term, example // BLOCK))
+        self.example, self.weight = example[order] % BLOCK, weight[order]
+        self.n = np.bincount(example // BLOCK * shape[1] + term, minlength=shape[0] * shape[1])
+        self.end = np.cumsum(self.n).reshape(shape)
+        self.n = self.n.reshape(shape)
         self.levels = self._calibrate(vectors, known)
 
     def _vector(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-        found = [(self.number[t], n) for t, n in counts.items() if t in self.number]
+        found = {i: n for t, n in counts.items() if (i := self.number.get(t)) is not None}
         if not found:
             return np.zeros(0, int), np.zeros(0)
-        terms, n = np.array(sorted(found)).T
-        weights = (1 + np.log(n)) * self.idf[terms]
+        terms = np.fromiter(found, int, len(found))
+        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.idf[terms]
         return terms, weights / np.linalg.norm(weights)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine, ties by their order, and those cosines."""
-        bound = weights @ self.top[terms]
-        query = np.zeros(len(self.top))
-        query[terms] = weights
+        bound = self.top[:, terms] @ weights
         found, near = np.zeros(0, int), np.zeros(0)
         for block in np.argsort(-bound, kind="stable"):
             # Rounding may put a sum just above its bound; the margin keeps such ties.
             if not bound[block] or len(near) == k and bound[block] < near[-1] - 1e-9:
                 break
-            term, example, weight = self.postings[block]
-            scores = np.bincount(example, query[term] * weight, BLOCK)
+            n, end = self.n[block, terms], self.end[block, terms]
+            at = np.repeat(end - np.cumsum(n), n) + np.arange(n.sum())
+            scores = np.bincount(self.example[at], np.repeat(weights, n) * self.weight[at], BLOCK)
             hit = np.flatnonzero(scores >= max(near[-1] - 1e-9 if len(near) == k else 0, 1e-12))
             if len(hit):
                 found, near = np.append(found, hit + block * BLOCK), np.append(near, scores[hit])
@@ -143,8 +141,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     """Fit an index on ``docs (doc_id, text)`` labelled by ``labels (doc_id, toxic)``.
 
     About ``max_examples`` labelled documents are used, chosen by a hash of their doc_id; the driver receives
-    only their counts of at most MAX_TERMS terms.  Null labels are skipped; a doc_id with several labels is
-    toxic if any says so.
+    only their word counts.  Null labels are skipped; a doc_id with several labels is toxic if any says so.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
     share = min(1.0, max_examples / max(labels.count(), 1))
@@ -161,9 +158,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     others = F.col("n") - F.col("n_toxic")
     # The Chernoff bound on finding n_toxic toxic ones among n examples.
     evidence = F.col("n_toxic") * F.ln(share / (rate or 1)) + F.when(others > 0, others * F.ln((1 - share) / (1 - rate or 1))).otherwise(0)
-    use = use.where("2 * n_toxic > n").where(share > rate).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-    chosen = use.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
-    idf = {bytes(r.term): float(np.log((1 + n["all"]) / r.n)) + 1e-6 for r in chosen}
+    telling = (2 * F.col("n_toxic") > F.col("n")) & (share > rate) & (evidence >= MIN_EVIDENCE)
+    use = use.select("term", "n", F.coalesce(telling, F.lit(False)).alias("telling"))
+    # Beginnings and repeats of words only count where they tell something.
+    use = use.where(F.col("telling") | ~F.col("term").cast("string").rlike("[* ]")).orderBy("term").toArrow()
+    rarity = np.log((1 + n["all"]) / use["n"].to_numpy()) + 1e-6
+    idf = dict(zip(use["term"].to_pylist(), (rarity * np.where(use["telling"].to_numpy(), TELLING, 1)).tolist()))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,14 +181,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """Add ``toxicity``, a struct of ``score`` and ``evidence`` (nearest labelled doc_ids), to ``docs (text)``.
 
-    Whole texts are scored.  A null, empty or plain text without any telling term gets the share of toxic
-    ones among such examples.  An existing column of that name is replaced.
+    Whole texts are scored.  A null or empty text, or one that shares no word with any example, has no evidence and
+    gets the share of toxic ones among such examples.  An existing column of that name is replaced.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<bigint>")
     def toxicity(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
-            yield pd.DataFrame([index.score(t) for t in texts], columns=["score", "evidence"])
+            yield pd.DataFrame([shared.value.score(t) for t in texts], columns=["score", "evidence"])
 
     return docs.withColumn("toxicity", toxicity("text"))
 

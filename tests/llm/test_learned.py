@@ -19,20 +19,46 @@ def test_toxicity_held_out(spark, data_root):
     assert np.mean(toxic) > 0.7 and np.mean(clean) < 0.05
 
 
-def test_nearest_examples_equal_full_comparison():
+def test_neighbours_votes_and_scores_equal_full_comparison():
     rng = random.Random(2)
-    idf = {b"t%d" % i: rng.uniform(0.5, 3) for i in range(30)}
-    counts = [{t: rng.randint(1, 4) for t in rng.sample(list(idf), rng.randint(0, 5))} for _ in range(500)]
-    index = toxicity.ExampleIndex(idf, list(range(500)), np.array([rng.random() < 0.3 for _ in counts]), counts)
-    full = np.zeros((500, 30))
+    idf = {b"t%d" % i: rng.uniform(0.5, 3) * rng.choice((1, 1, 1, 50)) for i in range(30)}
+    counts = [{t: rng.randint(1, 4) for t in rng.sample(list(idf), rng.randint(1, 5))} for _ in range(2500)]
+    counts += counts[:40]  # equal examples tie
+    toxic = np.array([b"t1" in c or rng.random() < 0.1 for c in counts])
+    index = toxicity.ExampleIndex(idf, list(range(len(counts))), toxic, counts)
+    assert len(index.top) > 2
+    full = np.zeros((len(counts), 30))
     for i, c in enumerate(counts):
-        terms, weights = index._vector(c)
-        full[i, terms] = weights
-    for c in counts[:60]:
-        terms, weights = index._vector(c)
-        if len(terms):
-            expected = np.sort(full[:, terms] @ weights)[::-1][:15]
-            assert np.allclose(index.nearest(terms, weights)[1], expected[expected > 0])
+        full[i, [int(t[1:]) for t in c]] = [(1 + np.log(n)) * idf[t] for t, n in c.items()]
+    full /= np.linalg.norm(full, axis=1, keepdims=True)
+
+    def vote(i, k, but=None):
+        near = (full @ full[i]).round(12)
+        best = [j for j in np.lexsort((np.arange(len(near)), -near))[:k] if near[j] > 0 and j != but]
+        return best, np.average(toxic[best], weights=near[best])
+
+    own = np.array([vote(i, toxicity.NEIGHBOURS + 1, but=i)[1] for i in range(len(counts))]).round(2)
+    for i in range(0, len(counts), 41):
+        best, expected = vote(i, toxicity.NEIGHBOURS)
+        found, near = index.nearest(*index._vector(counts[i]))
+        assert found.tolist() == best and np.isclose(np.average(toxic[found], weights=near), expected)
+        # The calibrated share at a vote is the highest mean of a run of votes that ends there, over all later ends.
+        level = np.searchsorted(np.unique(own), expected.round(2))
+        sums = [np.array([toxic[own == v].sum(), (own == v).sum()]) for v in np.unique(own)]
+        level = min(level, len(sums) - 1)
+        share = max(min(np.divide(*sum(sums[a:b + 1])) for b in range(level, len(sums))) for a in range(level + 1))
+        highs, shares = index.levels
+        assert abs(shares[min(np.searchsorted(highs, expected.round(2)), len(shares) - 1)] - share) < 0.1
+
+
+def test_every_text_that_shares_a_word_has_evidence(spark):
+    # Made-up words; none is frequent enough to tell toxic texts apart.
+    docs = documents(spark, [(i, f"common{'abcdefgh'[i % 8]} single{'abcdefgh'[i // 8]}") for i in range(64)]
+                     + [(100, "singlea elsewhere"), (101, "nothing known"), (102, None)])
+    labels = spark.createDataFrame([(i, int(i < 8)) for i in range(64)], "doc_id bigint, toxic int")
+    rows = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all(rows[i].evidence for i in [*range(64), 100]) and not rows[101].evidence and not rows[102].evidence
+    assert rows[100].score > max(rows[101].score, rows[63].score)
 
 
 def test_toxicity_of_odd_rows(spark):
