@@ -5,6 +5,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from cohortkit import presets
 from cohortkit.operators import metrics as M
 from cohortkit.operators.validate import validate
 from cohortkit.plans import scoring, training
@@ -55,6 +56,29 @@ def test_unseen_categories_score(spark, small_dir):
     assert training.scored_with(model, odd).where(F.col("_pct").isNull()).count() == 0
 
 
+def test_drivers_equal_scores_with_one_answer_reset(spark, small_dir, tmp_path):
+    validate(read_table(spark, small_dir, "risk_requests")).where("valid").write.parquet(str(tmp_path / "valid"))
+    requests = spark.read.parquet(str(tmp_path / "valid"))
+    kinds = dict(requests.dtypes)
+    cols = ["request_id", "received_at"]
+    model = training.trained_model(spark, small_dir)
+
+    def scores(rows):
+        return {(r.request_id, r.received_at): r._pct for r in training.scored_with(model, rows).collect()}
+
+    own = scores(requests)
+    reset = {c: scores(requests.withColumn(c, F.lit(presets.FORM_DEFAULTS[c]).cast(kinds[c]))) for c in presets.FEATURES}
+    rows = scoring.score_drivers(spark, small_dir).collect()
+    assert collections.Counter((r.request_id, r.received_at) for r in rows) == collections.Counter(
+        tuple(r) for r in requests.select(cols).collect())
+    for r in rows:
+        key = r.request_id, r.received_at
+        effects = [(c, own[key] - reset[c][key]) for c in presets.FEATURES]
+        expected = sorted([e for e in effects if e[1]], key=lambda e: -abs(e[1]))[:3]
+        assert r.probability == own[key] and [tuple(d) for d in r.drivers] == expected
+    assert any(r.drivers for r in rows)
+
+
 def _multiset(df, cols):
     return collections.Counter(tuple(str(x) for x in r) for r in df.select(*cols).collect())
 
