@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from cohortkit.session import workspace
 
 
+#: Rows of stored tables may be megabytes long.  By default, files are cut into pages and row groups only after a hundred
+#: rows, and a task that writes or reads such rows holds all of them at once.
+SHORT_GROUPS = {"parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
+
+
 def row_key() -> Column:
     """Identifies a row of ``(doc_id, text)``, whether its id is null, repeated or neither."""
     return F.xxhash64("doc_id", "text")
@@ -29,5 +34,5 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{workspace(spark)}/cohortkit/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**SHORT_GROUPS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

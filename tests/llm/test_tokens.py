@@ -5,10 +5,13 @@ import hashlib
 import os
 import random
 
+import pyarrow.parquet as pq
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortkit.llm import token_alignment, token_counts
+from cohortkit.llm.storage import store
 from cohortkit.llm.vocabularies import WORD, ByteVocabulary, PieceVocabulary, tokenizer_file
 from cohortkit.session import read_table
 from tests.llm.rows import ODD, documents, prose
@@ -101,3 +104,15 @@ def test_pairs_translate_between_vocabularies(spark):
     a, b = ByteVocabulary(BYTE).token_bytes(), PieceVocabulary(PIECE).token_bytes()
     pairs = {(a[r.a], b[r.b]): (r.documents, r.best) for r in token_alignment.token_pairs(aligned).collect()}
     assert pairs[b" the", b" the"] == (6, True)
+
+
+def test_tables_of_long_rows_are_stored_in_short_groups(spark):
+    import pyarrow.parquet as pq
+
+    # Made-up rows of 8 MB each that don't compress.
+    rows = spark.range(0, 12, 1, 1).select("id", F.expr(
+        "concat_ws('', transform(sequence(1, 125000), i -> sha2(cast(id * 1000000 + i as string), 256)))").alias("long"))
+    stored = store(rows, "long-rows")
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in stored.inputFiles()]
+    assert sum(g.num_rows for g in groups) == 12
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= 6
