@@ -161,6 +161,7 @@ def test_vectors_are_never_gathered_in_the_driver(spark):
     # However small the tables look, those of vectors are joined by sorting.
     df = spark.range(400).select(F.col("id").alias("record_id"), (F.col("id") % 4 == 0).cast("int").alias("label"),
                                  F.array(F.rand(1), F.rand(2)).alias("features"))
-    plan = smote(df, cell_rows=8)._jdf.queryExecution().executedPlan().toString()
-    joins = [line for line in plan.splitlines() if "Join [" in line]
-    assert joins and all("SortMergeJoin" in j for j in joins if "vid#" in j)
+    for exact in (True, False):
+        plan = smote(df, exact=exact, cell_rows=8)._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join [" in line]
+        assert joins and all("SortMergeJoin" in j for j in joins if "vid#" in j)
