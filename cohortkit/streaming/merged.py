@@ -68,4 +68,7 @@ def add_batch(rows: DataFrame, store: str, batch_id: int, merge: Callable[[DataF
 def read_merged(spark: SparkSession, store: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Everything added so far, one row for each key; a store without batches gives an empty table."""
     head = _head(spark, store)
-    return merge(_read(spark, store, head.parts, schema)) if head else empty_like(spark, schema)
+    if not head:
+        return empty_like(spark, schema)
+    rows = _read(spark, store, head.parts, schema)
+    return merge(rows) if len(head.parts) > 1 else rows  # a part holds each key once

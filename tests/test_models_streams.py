@@ -139,3 +139,11 @@ def test_hourly_stream_stopped_between_batches(spark, small_dir, tmp_path):
     out = streams.request_rejects_hourly_stream(spark, str(tmp_path), max_files_per_trigger=1)
     expected = streams.request_rejects_hourly_stream(spark, small_dir)
     assert _multiset(out, out.columns) == _multiset(expected, out.columns)
+
+
+def test_whole_requests_are_sorted_once_when_merged(spark, small_dir):
+    one = read_table(spark, small_dir, "risk_requests")
+    copies = one.select("request_id", F.struct(*one.columns).alias("first"), F.lit(1).cast("bigint").alias("attempts"),
+                        F.col("received_at").alias("last_received_at"))
+    plan = streams._first_attempts(copies)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count(" Sort [") == 1
