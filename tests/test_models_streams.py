@@ -147,3 +147,15 @@ def test_whole_requests_are_sorted_once_when_merged(spark, small_dir):
                         F.col("received_at").alias("last_received_at"))
     plan = streams._first_attempts(copies)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.count(" Sort [") == 1
+
+
+def test_oversampled_rows_are_stored_before_they_are_fitted(spark, monkeypatch):
+    from cohortkit.operators import models
+
+    plans = []
+    monkeypatch.setattr(models, "fit", lambda f, p, train, *a: plans.append(train._jdf.queryExecution().optimizedPlan().toString()))
+    train = spark.range(60).select(F.col("id").alias("record_id"), (F.col("id") % 4 == 0).cast("int").alias("label"),
+                                   F.array(F.col("id") * 1.0).alias("features"))
+    models.fit_resampled("Logistic Regression", {}, train, 1)
+    models.ResampledClassifier("Logistic Regression").fit(train)
+    assert len(plans) == 2 and not any("Join" in p or "Union" in p for p in plans)
