@@ -28,10 +28,9 @@ OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 24
 #: A shard that the network learns from holds about so many positions.
 SHARD_POSITIONS = 3_000_000
-#: Weights are averaged after every round, and each round takes its part of the slabs, or all where they are few.
+#: Weights are averaged after every round, and each round learns from its share of every slab's texts.
 #: A shard learns in at least so many steps; one with fewer batches goes over them again.
 ROUNDS, STEPS, BATCH, RATE = 3, 400, 512, 0.5
-FEW_SLABS = 50
 #: Stands before the first and after the last word of a text.
 BORDER = np.uint64(0x5851F42D4C957F2D)
 #: Words and pairs are counted in ranges of their hashes that hold about so many entries.
@@ -55,10 +54,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["docs"])
 
 
-def _unpack(docs: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """A slab's rows, its words, and where each text's words begin."""
+def _unpack(docs: bytes, part: slice = slice(None)) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A slab's rows, the words of those in ``part``, and where each text's words begin."""
     rows = pa.ipc.open_stream(docs).read_all()
-    return rows, *_words(rows["text"].to_pylist())
+    return rows, *_words(rows["text"].to_pylist()[part])
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -67,10 +66,12 @@ def packed(docs: DataFrame) -> DataFrame:
     return store(rows.withColumn("slab", F.monotonically_increasing_id()), "texts")
 
 
-def _slab_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _slab_words(batches: Iterator[pa.RecordBatch], step: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Words of each slab, or of the texts in it that round ``step`` learns from; every text belongs to one round."""
     for batch in batches:
         for slab, docs in zip(batch.column("slab").to_pylist(), batch.column("docs")):
-            yield slab, *_unpack(docs.as_py())[1:]
+            part = slice(None) if step is None else slice((slab + step) % ROUNDS, None, ROUNDS)
+            yield slab, *_unpack(docs.as_py(), part)[1:]
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -211,7 +212,6 @@ def fit(docs: DataFrame) -> ContextModel:
     groups = {r.group: r.n for r in others.groupBy(group).agg(F.sum("n").alias("n")).collect()}
     model = ContextModel(corpus, frequent, groups)
     shards = max(1, int(model.totals.sum()) // SHARD_POSITIONS)
-    few = corpus.count() < FEW_SLABS
     for step in range(ROUNDS):
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +222,7 @@ def fit(docs: DataFrame) -> ContextModel:
                 model.train(weights, own, around, 0 if seen > len(own) else STEPS, seed=step)
                 waiting.clear()
 
-            for _, words, offsets in _slab_words(batches):
+            for _, words, offsets in _slab_words(batches, step):
                 if len(words):
                     waiting.append(model.contexts(words, offsets))
                     seen += len(words)
@@ -234,8 +234,7 @@ def fit(docs: DataFrame) -> ContextModel:
                 columns = [pa.array(np.arange(len(weights))), pa.array(weights.astype(float)), pa.array(np.full(len(weights), seen))]
                 yield pa.RecordBatch.from_arrays(columns, names=["place", "weight", "n"])
 
-        part = corpus if few else corpus.where(F.pmod(F.xxhash64("slab"), F.lit(ROUNDS)) == step)
-        trained = part.coalesce(shards).mapInArrow(train, "place bigint, weight double, n bigint")
+        trained = corpus.coalesce(shards).mapInArrow(train, "place bigint, weight double, n bigint")
         mean = trained.groupBy("place").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).toArrow().sort_by("place")
         if mean.num_rows:
             model.weights = mean["weight"].to_numpy().astype(np.float32)

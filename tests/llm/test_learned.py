@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from cohortkit.llm import language_id, pseudo_likelihood, toxicity
 from cohortkit.session import read_table
@@ -144,3 +145,14 @@ def test_related_words_add_up():
     terms = toxicity._terms("Grumbold, grumbolix; grumboland grumbolet plain")
     assert terms[b"grumbo*"] == terms[b"grumbo* 2"] == terms[b"grumbo* 4"] == 4
     assert terms[b"plain"] == 1 and b"plain 2" not in terms and b"plain*" not in terms
+
+
+def test_every_text_is_learned_from_in_one_round_whatever_the_size():
+    for n in (1, 7, 100):
+        texts = [f"only{i}" for i in range(n)]
+        packed = [r.column("docs")[0] for r in pseudo_likelihood._pack(iter([pa.record_batch({"text": texts})]))]
+        slabs = pa.record_batch({"slab": list(range(len(packed))), "docs": pa.array([p.as_py() for p in packed], pa.binary())})
+        rounds = [np.concatenate([w for _, w, _ in pseudo_likelihood._slab_words(iter([slabs]), step)])
+                  for step in range(pseudo_likelihood.ROUNDS)]
+        assert max(map(len, rounds)) - min(map(len, rounds)) <= len(packed)
+        assert sorted(np.concatenate(rounds)) == sorted(pseudo_likelihood._words(texts)[0])
