@@ -10,7 +10,7 @@ the examples themselves, each scored without itself, and the nearest examples ar
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -61,7 +61,7 @@ def _examples_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 class ExampleIndex:
     """Labelled TF-IDF vectors in a block-max inverted index."""
 
-    def __init__(self, idf: dict[bytes, float], ids: list, toxic: np.ndarray, counts: list[dict[bytes, int]]):
+    def __init__(self, idf: dict[bytes, float], ids: list, toxic: np.ndarray, counts: Iterable[dict[bytes, int]]):
         self.number = {t: i for i, t in enumerate(idf)}
         self.idf = np.array(list(idf.values()))
         vectors = [self._vector(c) for c in counts]
@@ -175,7 +175,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 
     rows = examples.select("doc_id", "toxic", "text").mapInArrow(counts, "doc_id bigint, toxic bigint, counts map<binary,bigint>")
     rows = rows.toArrow().sort_by("doc_id")
-    return ExampleIndex(idf, rows["doc_id"].to_pylist(), rows["toxic"].to_numpy(), [dict(c) for c in rows["counts"].to_pylist()])
+    # One example's counts at a time become Python objects, which take many times the memory of the table.
+    return ExampleIndex(idf, rows["doc_id"].to_pylist(), rows["toxic"].to_numpy(), (dict(c.as_py()) for c in rows["counts"]))
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:

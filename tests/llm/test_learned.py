@@ -147,6 +147,13 @@ def test_related_words_add_up():
     assert terms[b"plain"] == 1 and b"plain 2" not in terms and b"plain*" not in terms
 
 
+def test_toxicity_counts_are_read_one_example_at_a_time(spark, monkeypatch):
+    docs = documents(spark, [(i, f"{'vile ' if i % 2 else ''}word{i}") for i in range(20)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "ExampleIndex", lambda idf, ids, toxic, counts: (iter(counts) is counts, len(list(counts))))
+    assert toxicity.fit(docs, labels) == (True, 20)
+
+
 def test_every_text_is_learned_from_in_one_round_whatever_the_size():
     for n in (1, 7, 100):
         texts = [f"only{i}" for i in range(n)]
