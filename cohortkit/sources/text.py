@@ -2,6 +2,7 @@
 
 * Headerless files with positional columns and a missing-value token.
 * Headered files whose missing values are written with any of several tokens.
+* Archives that hold one such file each.
 """
 
 from __future__ import annotations
@@ -60,6 +61,43 @@ def _raw_text(spark: SparkSession, path: str) -> DataFrame:
             .option("nullValue", "\u0000").csv(path))
 
 
+def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the first ``.csv`` member of every ``.zip`` archive under ``path``.
+
+    Archives are listed and read as binary files, one archive per row; each
+    is opened inside a task (``mapInPandas``).  An archive without a ``.csv``
+    member contributes no rows.  Values are read as text and cast to
+    ``schema`` (unparseable values become NULL).
+    """
+    names = schema.fieldNames()
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+    def unzip(batches):
+        import io
+        import zipfile
+
+        import pandas as pd
+
+        for batch in batches:
+            for content in batch["content"]:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    members = [m for m in archive.namelist() if m.lower().endswith(".csv")]
+                    if not members:
+                        continue
+                    with archive.open(members[0]) as handle:
+                        frame = pd.read_csv(handle, dtype=str, keep_default_na=False)
+                frame = frame.reindex(columns=names)
+                yield frame.where(frame.notna(), None)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option(
+        "recursiveFileLookup", "true").load(path).select("content")
+    rows = files.mapInPandas(unzip, text_schema)
+    return rows.select(*[
+        (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def write_headered_csv(rows: DataFrame, path: str) -> None:
     """Headered text with every field quoted; NULL is written as '?'."""
     rows.write.options(**VERBATIM).options(header="true", quoteAll="true", nullValue="?").csv(path)
