@@ -159,3 +159,14 @@ def test_oversampled_rows_are_stored_before_they_are_fitted(spark, monkeypatch):
     models.fit_resampled("Logistic Regression", {}, train, 1)
     models.ResampledClassifier("Logistic Regression").fit(train)
     assert len(plans) == 2 and not any("Join" in p or "Union" in p for p in plans)
+
+
+def test_oversampled_rows_have_a_fixed_order(spark):
+    from cohortkit.operators import models
+
+    # Made-up records, most of them with equal features.
+    train = spark.range(300).select(F.col("id").alias("record_id"), (F.col("id") % 4 == 0).cast("int").alias("label"),
+                                    F.array((F.col("id") % 3).cast("double")).alias("features")).repartition(5)
+    for rows in models.oversampled(train).rdd.glom().collect():
+        keys = [(r.source_id, r.synthetic, r.features) for r in rows]
+        assert keys == sorted(keys)
