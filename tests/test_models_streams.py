@@ -170,3 +170,12 @@ def test_oversampled_rows_have_a_fixed_order(spark):
     for rows in models.oversampled(train).rdd.glom().collect():
         keys = [(r.source_id, r.synthetic, r.features) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_split_is_stored_before_the_encoder_is_fitted(spark, small_dir, monkeypatch):
+    plans, fit_encoder = [], training.fit_encoder
+    monkeypatch.setattr(training, "fit_encoder", lambda split: (
+        plans.append(split._jdf.queryExecution().optimizedPlan().toString()), fit_encoder(split))[1])
+    encoded, _ = training.prepared(spark, small_dir)
+    assert encoded.count() == read_table(spark, small_dir, "patient_cohort").count()
+    assert len(plans) == 1 and "Window" not in plans[0] and "Join" not in plans[0]
