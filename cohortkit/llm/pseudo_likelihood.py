@@ -149,33 +149,35 @@ class ContextModel:
         return own, around
 
     def _forward(self, taps: np.ndarray, dense: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = taps[0][around[:, 0]]
+        """The hidden layer, with a last column of ones for the frequencies, and the classes' scores."""
+        hidden = np.ones((len(around), HIDDEN + 1), np.float32)
+        inner = taps[0].take(around[:, 0], axis=0)
         for column in range(1, len(OFFSETS)):
-            hidden += taps[column][around[:, column]]
-        np.tanh(hidden, out=hidden)
-        logits = hidden @ dense[:-1]
-        logits += dense[-1]
-        return hidden, logits
+            inner += taps[column].take(around[:, column], axis=0)
+        np.tanh(inner, out=hidden[:, :-1])
+        return hidden, hidden @ dense
 
     def train(self, weights: np.ndarray, own: np.ndarray, around: np.ndarray, steps: int, seed: int) -> None:
         """Change ``weights`` by stochastic gradient descent on all given positions, in at least ``steps`` steps."""
         taps, dense = self.layers(weights)
         rng = np.random.default_rng(seed)
+        classes, flat = np.ones(EDGE, np.float32), taps.reshape(-1)
+        places, starts = np.arange(taps.size).reshape(-1, HIDDEN), np.arange(len(OFFSETS)) * (EDGE + 1)
         for step in range(max(steps, -(-len(own) // BATCH))):
             at = step * BATCH % len(own)
             if at < BATCH:
                 order = rng.permutation(len(own))
             pick = order[at : at + BATCH]
-            hidden, error = self._forward(taps, dense, around[pick])
-            error = np.exp(error - error.max(axis=1, keepdims=True))
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(pick)), own[pick]] -= 1
-            error *= RATE / len(pick)
-            back = (error @ dense[:-1].T) * (1 - hidden**2)
-            dense[:-1] -= hidden.T @ error
-            dense[-1] -= error.sum(axis=0)
-            for column in range(len(OFFSETS)):
-                np.subtract.at(taps[column], around[pick, column], back)
+            near, rate = around[pick], np.float32(RATE / len(pick))
+            hidden, error = self._forward(taps, dense, near)
+            np.exp(error, out=error)
+            error *= (rate / (error @ classes))[:, None]
+            error[np.arange(len(pick)), own[pick]] -= rate
+            back = (error @ dense[:-1].T) * (1 - hidden[:, :-1] ** 2)
+            dense -= hidden.T @ error
+            # Single numbers are changed in place several times faster than rows.
+            changed = places.take(near + starts, axis=0)
+            np.subtract.at(flat, changed.ravel(), np.broadcast_to(back[:, None], changed.shape).ravel())
 
     def log_probabilities(self, words: np.ndarray, offsets: np.ndarray, counts: np.ndarray, own: int) -> np.ndarray:
         """Log-probability of every word given the words around it.

@@ -135,6 +135,27 @@ def test_likelihood_network_learns_from_every_position(spark):
     assert list(logits.argmax(axis=1)) == list(own)
 
 
+def test_likelihood_network_steps_down_the_gradient_of_a_whole_batch():
+    """Classes repeat in the batch; the change is compared with differences of the mean loss."""
+    model = pseudo_likelihood.ContextModel(None, {}, {})
+    rng = np.random.default_rng(3)
+    own, around = rng.integers(0, 6, 400).astype(np.int16), rng.integers(0, 6, (400, 4)).astype(np.int16)
+
+    def loss(weights):
+        logits = model._forward(*model.layers(weights), around)[1].astype(float)
+        return (np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(own)), own]).mean()
+
+    after = model.weights.copy()
+    model.train(after, own, around, 1, seed=1)
+    change = after - model.weights
+    for at in np.argsort(-abs(change))[[0, 20, 60]].tolist() + [30, 24 * 129 + 50]:
+        up, down = model.weights.copy(), model.weights.copy()
+        up[at] += 0.01
+        down[at] -= 0.01
+        slope = (loss(up) - loss(down)) / (float(up[at]) - float(down[at]))
+        assert abs(change[at] + pseudo_likelihood.RATE * slope) < 1e-4
+
+
 def test_word_hashes_ignore_position_and_case():
     words, offsets = pseudo_likelihood._words(["Ab cd", "x " + prose(1, 3) + " AB\tcd", None])
     assert list(words[:2]) == list(words[-2:]) and list(offsets) == [0, 2, 8, 8]
