@@ -165,3 +165,14 @@ def test_vectors_are_never_gathered_in_the_driver(spark):
         plan = smote(df, exact=exact, cell_rows=8)._jdf.queryExecution().executedPlan().toString()
         joins = [line for line in plan.splitlines() if "Join [" in line]
         assert joins and all("SortMergeJoin" in j for j in joins if "vid#" in j)
+
+
+def test_smote_centres_are_taken_from_few_vectors(spark):
+    from cohortkit.operators.smote import _centre_candidates
+
+    vectors = spark.range(20_000).withColumnRenamed("id", "vid")
+    for cells in (1, 50):
+        found = [r.vid for r in _centre_candidates(vectors, 20_000, cells, 7).orderBy("hash", "vid").collect()]
+        smallest = [r.vid for r in vectors.orderBy(F.xxhash64(F.lit(7), "vid"), "vid").limit(cells).collect()]
+        assert found[:cells] == smallest and len(found) < 4 * cells + 80
+    assert _centre_candidates(vectors, 20_000, 20_000, 7).count() == 20_000
