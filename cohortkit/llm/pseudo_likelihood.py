@@ -84,16 +84,12 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _entries(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct numbers of what is counted, where each occurrence is among them, and how often each occurs.
-
-    Occurrences are the words in order, with BORDER before each text, and then each one's pair with the next.
-    """
+def _entries(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Numbers of what is counted: the words in order, with BORDER before each text, and then each one's pair with the next."""
     row = np.append(np.insert(words, offsets[:-1], BORDER), BORDER)
     first = mix(row[:-1])
     # 56 bits tell apart the pairs of many terabytes of text but for a vanishing part.
-    both = np.concatenate([first, mix(first + row[1:])]) >> np.uint64(8)
-    return np.unique(both, return_inverse=True, return_counts=True)
+    return np.concatenate([first, mix(first + row[1:])]) >> np.uint64(8)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,32 +145,35 @@ class ContextModel:
         return own, around
 
     def _forward(self, taps: np.ndarray, dense: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer, with a last column of ones for the frequencies, and the classes' scores."""
-        hidden = np.ones((len(around), HIDDEN + 1), np.float32)
-        inner = taps[0].take(around[:, 0], axis=0)
+        hidden = taps[0].take(around[:, 0], axis=0)
         for column in range(1, len(OFFSETS)):
-            inner += taps[column].take(around[:, column], axis=0)
-        np.tanh(inner, out=hidden[:, :-1])
-        return hidden, hidden @ dense
+            hidden += taps[column].take(around[:, column], axis=0)
+        np.tanh(hidden, out=hidden)
+        logits = hidden @ dense[:-1]
+        logits += dense[-1]
+        return hidden, logits
 
     def train(self, weights: np.ndarray, own: np.ndarray, around: np.ndarray, steps: int, seed: int) -> None:
         """Change ``weights`` by stochastic gradient descent on all given positions, in at least ``steps`` steps."""
         taps, dense = self.layers(weights)
         rng = np.random.default_rng(seed)
-        classes, flat = np.ones(EDGE, np.float32), taps.reshape(-1)
+        flat = taps.reshape(-1)
         places, starts = np.arange(taps.size).reshape(-1, HIDDEN), np.arange(len(OFFSETS)) * (EDGE + 1)
         for step in range(max(steps, -(-len(own) // BATCH))):
             at = step * BATCH % len(own)
             if at < BATCH:
                 order = rng.permutation(len(own))
             pick = order[at : at + BATCH]
-            near, rate = around[pick], np.float32(RATE / len(pick))
+            near = around[pick]
             hidden, error = self._forward(taps, dense, near)
+            error -= error.max(axis=1, keepdims=True)
             np.exp(error, out=error)
-            error *= (rate / (error @ classes))[:, None]
-            error[np.arange(len(pick)), own[pick]] -= rate
-            back = (error @ dense[:-1].T) * (1 - hidden[:, :-1] ** 2)
-            dense -= hidden.T @ error
+            error /= error.sum(axis=1, keepdims=True)
+            error[np.arange(len(pick)), own[pick]] -= 1
+            error *= RATE / len(pick)
+            back = (error @ dense[:-1].T) * (1 - hidden**2)
+            dense[:-1] -= hidden.T @ error
+            dense[-1] -= error.sum(axis=0)
             # Single numbers are changed in place several times faster than rows.
             changed = places.take(near + starts, axis=0)
             np.subtract.at(flat, changed.ravel(), np.broadcast_to(back[:, None], changed.shape).ravel())
@@ -263,7 +262,7 @@ def _score(texts: DataFrame, model: ContextModel) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab, words, offsets in _slab_words(batches):
-            numbers, _, times = _entries(words, offsets)
+            numbers, times = np.unique(_entries(words, offsets), return_counts=True)
             place = (numbers >> np.uint64(24)) * np.uint64(ranges) >> np.uint64(32)
             cuts = np.searchsorted(place, np.arange(ranges + 1).astype(np.uint64))
             full = np.flatnonzero(np.diff(cuts))
@@ -283,7 +282,8 @@ def _score(texts: DataFrame, model: ContextModel) -> DataFrame:
     def score(key: tuple, slab: pa.Table, found: pa.Table) -> pa.Table:
         docs, words, offsets = _unpack(slab["docs"][0].as_py())
         counts = np.concatenate([_from_planes(b, np.uint64) for b in found.sort_by("range")["found"].to_pylist()])
-        each = model.log_probabilities(words, offsets, counts[_entries(words, offsets)[1]], own)
+        place = np.unique(_entries(words, offsets), return_inverse=True)[1]
+        each = model.log_probabilities(words, offsets, counts[place], own)
         sums = np.concatenate([[0.0], np.cumsum(each)])[offsets]
         columns = [docs["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(sums))]
         return pa.table(columns, names=["doc_id", "n_words", "log_likelihood"])
