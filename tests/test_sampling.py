@@ -176,3 +176,23 @@ def test_smote_centres_are_taken_from_few_vectors(spark):
         smallest = [r.vid for r in vectors.orderBy(F.xxhash64(F.lit(7), "vid"), "vid").limit(cells).collect()]
         assert found[:cells] == smallest and len(found) < 4 * cells + 80
     assert _centre_candidates(vectors, 20_000, 20_000, 7).count() == 20_000
+
+
+def test_a_vector_is_copied_once_for_many_cells(spark):
+    from cohortkit.operators.smote import _by_region
+
+    visits = spark.sql("select 1L as vid, sequence(0, 39) as cells union all select 2L, array(17, 3, 18)")
+    rows = _by_region(visits, lambda c: F.floor(c / 16).cast("int")).collect()
+    assert sorted((r.vid, r.region, list(r.cells)) for r in rows) == [
+        (1, 0, list(range(16))), (1, 1, list(range(16, 32))), (1, 2, list(range(32, 40))), (2, 0, [3]), (2, 1, [17, 18])]
+
+
+def test_neighbours_are_exact_far_from_the_origin(spark):
+    # Made-up points around 1,000,000 with two far outliers; single precision alone could not order them.
+    points = 1e6 + np.random.default_rng(3).normal(size=(900, 6))
+    points[:2] += 1e5
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "record_id long, features array<double>")
+    vids = {r.vid: r.record_id for r in df.select("record_id", F.xxhash64("features").alias("vid")).collect()}
+    for r in neighbour_lists(df, cell_rows=16, probes=2).collect():
+        d = np.sqrt(((points - points[vids[r.vid]]) ** 2).sum(1))
+        assert [e.rid for e in r.entries] == np.argsort(d, kind="stable")[:6].tolist()
