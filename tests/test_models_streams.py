@@ -179,3 +179,21 @@ def test_split_is_stored_before_the_encoder_is_fitted(spark, small_dir, monkeypa
     encoded, _ = training.prepared(spark, small_dir)
     assert encoded.count() == read_table(spark, small_dir, "patient_cohort").count()
     assert len(plans) == 1 and "Window" not in plans[0] and "Join" not in plans[0]
+
+
+def test_fits_side_by_side_take_their_rows_in_fewer_parts(spark, monkeypatch):
+    from cohortkit.operators import models
+
+    cores, parts = spark.sparkContext.defaultParallelism, []
+
+    class Counting:
+        def fit(self, df):
+            parts.append((df.rdd.getNumPartitions(), df.count()))
+
+    monkeypatch.setattr(models, "classifier", lambda *args, **kwargs: Counting())
+    train = spark.range(200).select((F.col("id") % 2).alias("label"), F.array(F.col("id").cast("double")).alias("features"))
+    train = train.repartition(4 * cores)
+    models.fit("Gradient Boosting", {}, train, 1)
+    models.fit("Gradient Boosting", {}, train, 1, together=cores)
+    assert parts == [(cores, 200), (1, 200)]
+    assert models.fit_tasks(10 * models.TASK_ROWS, cores=4, together=4) == 10
